@@ -1,0 +1,73 @@
+"""Compare a Spark DataFrame with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from collections import Counter
+
+TABLES = [
+    "products", "staff", "accounts", "order_headers", "order_lines", "flights",
+    "product_reviews", "item_puts", "stream_records", "host_samples",
+]
+
+
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duckdb_rows(sql: str, base: str) -> tuple[list[str], list[tuple]]:
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in TABLES:
+        path = os.path.join(base, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, rel.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+    if isinstance(v, decimal.Decimal):
+        return str(v.normalize()) if v == v.to_integral() else format(v.normalize(), "f")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def assert_same_rows(df, sql: str, base: str, ordered: bool = False) -> None:
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(sql, base)
+    assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
+    s = [tuple(_norm(v) for v in r) for r in s_rows]
+    d = [tuple(_norm(v) for v in r) for r in d_rows]
+    if ordered:
+        assert s == d, (s[:5], d[:5])
+    else:
+        cs, cd = Counter(s), Counter(d)
+        assert cs == cd, (list((cs - cd).items())[:5], list((cd - cs).items())[:5], len(s), len(d))
