@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A broadcast side must stay well inside executor memory on every node.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_when_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The row count is checked with one cheap aggregate before the hint is
+    given; above the bound the frame is returned unchanged and the planner
+    and adaptive execution choose a shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

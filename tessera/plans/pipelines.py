@@ -49,3 +49,28 @@ def top_products(
         )
         .orderBy(F.col("total_units_sold").desc_nulls_last(), F.col("product_id").asc())
     )
+
+
+def redact_to_parquet(
+    spark: SparkSession,
+    source_roots: str | list[str],
+    output_uri: str,
+    *,
+    sep: str = ",",
+    quote: str = '"',
+    detections: str = "detected_entities",
+    partition_keys: list[str] | None = None,
+) -> DataFrame:
+    """Publish a CSV export as Snappy Parquet with every phone number masked.
+
+    Files are found at any depth under ``source_roots`` and read as text.
+    Every text column is masked, and ``detections`` records per row which
+    columns held numbers and how many. The output folder is replaced. The
+    published table is returned as read back from the output.
+    """
+    from tessera.operators.privacy import redact
+    from tessera.sources.sinks import write_parquet
+
+    source = read_csv_text(spark, source_roots, sep=sep, quote=quote, recursive=True)
+    write_parquet(redact(source, detections=detections), output_uri, partition_keys=partition_keys)
+    return spark.read.parquet(output_uri)
