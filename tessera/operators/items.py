@@ -170,33 +170,15 @@ def category_totals(items: DataFrame) -> DataFrame:
 def page_items(items: DataFrame, page_size: int, checkpoint) -> DataFrame:
     """Number items in key order and cut them into pages of ``page_size``.
 
-    The position of every item is computed without moving all items to one
-    task: items are range-partitioned and sorted by key, each partition
-    numbers its own rows, the per-partition counts (one row per partition)
-    give each partition's offset, and a broadcast of those offsets turns
-    local numbers into global ones. ``checkpoint`` materialises the sorted
-    rows so that both passes see the same partitioning.
+    Positions come from :func:`tessera.operators.ordering.number_rows`, which
+    numbers rows globally without moving them all to one task.
     """
-    ordered = items.select(*KEYS).repartitionByRange(*KEYS).sortWithinPartitions(*KEYS)
-    numbered = checkpoint(
-        ordered.select(
-            *KEYS,
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().alias("_mono"),
-        )
-    )
-    # monotonically_increasing_id puts the partition index in the upper 31 bits.
-    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    rn = numbered.join(F.broadcast(offsets), "_part").select(*KEYS, (F.col("_offset") + local).alias("_rn0"))
-    return rn.select(
+    from tessera.operators.ordering import number_rows
+
+    numbered = number_rows(items.select(*KEYS), [], KEYS, checkpoint, name="_n")
+    zero_based = F.col("_n") - 1
+    return numbered.select(
         *KEYS,
-        (F.floor(F.col("_rn0") / page_size) + 1).cast("int").alias("page"),
-        (F.col("_rn0") % page_size + 1).cast("int").alias("position"),
+        (F.floor(zero_based / page_size) + 1).cast("int").alias("page"),
+        (zero_based % page_size + 1).cast("int").alias("position"),
     )
