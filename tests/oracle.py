@@ -38,7 +38,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+        # Sums of doubles depend on the order of addition; compare 12 significant digits.
+        return float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v.to_integral() else format(v.normalize(), "f")
     if isinstance(v, dt.datetime):
