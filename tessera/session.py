@@ -35,13 +35,21 @@ def build_session(master: str | None = None, app: str = "tessera", conf: dict |
     return builder.getOrCreate()
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Run the session in UTC: stored wall-clock timestamps are UTC instants."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` stored as ``<base>/<name>.parquet``.
 
     Timestamps stored without a time zone are read as UTC instants, so that
-    watermarks, windows and comparisons with timestamp literals work on them.
-    Passing ``columns`` prunes the scan to those columns.
+    watermarks, windows and comparisons with timestamp literals work on them;
+    the session is set to UTC for that. Passing ``columns`` prunes the scan
+    to those columns.
     """
+    ensure_utc(spark)
     df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
     if columns is not None:
         df = df.select(*columns)
