@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from oracle import assert_same_rows
+from sql_compare import assert_same_rows
 from tessera.plans import checks, hierarchy, metrics, relational, reports, reviews, store, tables
 
 CASES = {
