@@ -63,3 +63,43 @@ SELECT instance_id, minute + INTERVAL 1 MINUTE AS gap_start,
        CAST(date_diff('minute', minute, nxt) - 1 AS BIGINT) AS missing_minutes
 FROM n WHERE nxt IS NOT NULL AND date_diff('minute', minute, nxt) > 1
 """
+
+
+def metric_hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly roll-up of the per-minute memory points, weighting each minute by its samples.
+
+    Exact repeats count once. The roll-up folds the per-minute statistics
+    (count, total, min, max) again, so the hourly mean equals the mean over
+    the hour's samples rather than the mean of minute means.
+    """
+    from pyspark.sql import functions as F
+
+    points = series.minute_points(series.distinct_samples(read_table(spark, base, "host_samples")))
+    hourly = points.groupBy("instance_id", F.date_trunc("hour", "minute").alias("hour")).agg(
+        F.sum("samples").alias("samples"),
+        F.sum("total").alias("total"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.count(F.lit(1)).alias("minutes"),
+    )
+    return hourly.select(
+        "instance_id",
+        "hour",
+        F.col("minutes").cast("bigint").alias("minutes"),
+        F.col("samples").cast("bigint").alias("samples"),
+        (F.col("total").cast("double") / F.col("samples")).alias("mean_value"),
+        F.col("min_value").cast("int").alias("min_value"),
+        F.col("max_value").cast("int").alias("max_value"),
+    )
+
+
+METRIC_HOURLY_ROLLUP_SQL = """
+WITH s AS (SELECT DISTINCT * FROM host_samples),
+p AS (
+  SELECT instance_id, date_trunc('minute', ts) AS minute,
+         CAST(floor(CAST(total_kib - available_kib AS DOUBLE) / NULLIF(total_kib, 0) * 100.0) AS INTEGER) AS v
+  FROM s)
+SELECT instance_id, date_trunc('hour', minute) AS hour, COUNT(DISTINCT minute) AS minutes, COUNT(v) AS samples,
+       CAST(SUM(v) AS DOUBLE) / COUNT(v) AS mean_value, MIN(v) AS min_value, MAX(v) AS max_value
+FROM p WHERE v IS NOT NULL GROUP BY 1, 2
+"""

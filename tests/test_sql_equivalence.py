@@ -10,6 +10,7 @@ import pytest
 
 from sql_compare import assert_same_rows
 from tessera.plans import checks, hierarchy, metrics, relational, reports, reviews, store, tables
+from tessera.streaming import records
 
 CASES = {
     "select_columns": (relational.select_columns, relational.SELECT_COLUMNS_SQL),
@@ -77,6 +78,13 @@ CASES = {
     "cluster_by_composite": (tables.cluster_by_composite, tables.CLUSTER_BY_COMPOSITE_SQL),
     "sink_csv_overwrite": (tables.sink_csv_overwrite, tables.SINK_CSV_OVERWRITE_SQL),
     "sink_parquet_snappy": (tables.sink_parquet_snappy, tables.SINK_PARQUET_SNAPPY_SQL),
+    "metric_hourly_rollup": (metrics.metric_hourly_rollup, metrics.METRIC_HOURLY_ROLLUP_SQL),
+    "order_status_durations": (records.order_status_durations, records.ORDER_STATUS_DURATIONS_SQL),
+    "stream_late_records": (records.stream_late_records, records.STREAM_LATE_RECORDS_SQL),
+    "stream_status_windows": (records.stream_status_windows, records.STREAM_STATUS_WINDOWS_SQL),
+    "latest_order_status": (records.latest_order_status, records.LATEST_ORDER_STATUS_SQL),
+    "stream_append_keyed": (records.stream_append_keyed, records.STREAM_APPEND_KEYED_SQL),
+    "stream_dedup_retries": (records.stream_dedup_retries, records.STREAM_DEDUP_RETRIES_SQL),
 }
 
 ORDERED = {
