@@ -42,3 +42,35 @@ def test_update_is_repeatable_and_keeps_snapshots(spark, small_dir):
     products = spark.read.parquet(os.path.join(small_dir, "products.parquet"))
     assert {k for k, v in once.items() if str(v) == "29.95"} >= {2, 5}
     assert len(once) == products.count()
+
+
+def _physical(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_folded_before_any_shuffle(spark, small_dir):
+    from tessera.plans import reports
+
+    for job in (reports.line_revenue_by_month, reports.account_order_summary, relational.group_sum_multi_key):
+        plan = _physical(job(spark, small_dir))
+        assert "partial_sum" in plan or "partial_count" in plan
+        assert "order_lines.parquet" in plan
+
+
+def test_scans_read_only_needed_columns(spark, small_dir):
+    plan = _physical(relational.group_count_star(spark, small_dir))
+    assert "ReadSchema: struct<product_id:bigint>" in plan
+
+
+def test_hot_paths_have_no_python_evaluation(spark, small_dir):
+    from tessera.plans import checks, reports, sensitive, store
+
+    for job in (
+        reports.account_order_summary,
+        checks.quarantine_order_lines,
+        sensitive.pii_detect,
+        store.kv_batch_upsert,
+        store.item_category_totals,
+    ):
+        plan = _physical(job(spark, small_dir))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
