@@ -4,7 +4,7 @@ import base64
 import binascii
 import json
 import os
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 
@@ -157,4 +157,3 @@ def test_stream_decode_and_ingest_match_python(spark, base):
             assert i.order_id == obj.get("order_id") and i.status == obj.get("status")
         shards[rec.partition_key].add(i.shard)
     assert all(len(s) == 1 and 0 <= next(iter(s)) < 4 for s in shards.values())
-    assert Counter(len(s) for s in shards.values())

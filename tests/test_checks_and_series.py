@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tessera.functions.reviews import flag, sentiment, short_date, strip_markup
 from tessera.operators import quality as q
 from tessera.operators import series
@@ -103,4 +101,3 @@ def test_review_text_functions(spark):
         (False, dt.date(1998, 1, 2), "positive", None),
         (None, None, "other", ""),
     ]
-    assert F is not None

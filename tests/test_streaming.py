@@ -5,8 +5,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from tessera.streaming import records
 from tessera.streaming.incremental import load_new_files, loaded
 from tessera.streaming.sources import BatchLog
@@ -77,4 +75,3 @@ def test_incremental_load_skips_loaded_files(spark, scratch):
     load_new_files(spark, src, spark.createDataFrame([], schema).schema, target, ck, 3)
     got = sorted((r.k, r.v, r.run) for r in loaded(spark, target).collect())
     assert got == [(1, "a", 1), (1, "a", 1), (2, "b", 3)]
-    assert F is not None

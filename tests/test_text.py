@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.text_repair import repair_text, repair_value
-from tessera.plans.text import held_out, review_sentiment_model
+from tessera.plans.text import review_sentiment_model
 
 # Made-up review snippets with non-ASCII letters and typographic quotes.
 CLEAN = ["Café style, don’t miss", "naïve “quotes” — ok", "plain ascii", "Ærø 5€ façade", "日本語 テキスト"]
@@ -55,4 +55,3 @@ def test_classifier_held_out_quality(spark, scale):
         if of_class:
             assert sum(r.predicted == label for r in of_class) / len(of_class) >= 0.6
     assert all(0.0 <= r.score <= 1.0 for r in rows)
-    assert held_out is not None
