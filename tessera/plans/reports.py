@@ -388,3 +388,66 @@ SELECT product_id, MAX(product_title) AS product_title, COUNT(*) AS reviews,
        CAST(SUM(negative) AS DOUBLE) / COUNT(*) AS negative_share
 FROM once GROUP BY product_id
 """
+
+
+def supplier_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Units, revenue and products sold per supplier.
+
+    Lines are folded per product first, so the join to the catalogue and the
+    fold per supplier see one row per product.
+    """
+    per_product = (
+        read_table(spark, base, "order_lines")
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
+    )
+    products = read_table(spark, base, "products").select("product_id", "supplier_id")
+    return (
+        per_product.join(products, "product_id")
+        .groupBy("supplier_id")
+        .agg(
+            F.count(F.lit(1)).alias("products_sold"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+
+
+SUPPLIER_SALES_SQL = f"""
+SELECT p.supplier_id, COUNT(DISTINCT l.product_id) AS products_sold, CAST(SUM(l.quantity) AS BIGINT) AS units,
+       SUM({LINE_REVENUE_SQL_EXPR}) AS revenue
+FROM order_lines l JOIN products p ON l.product_id = p.product_id
+GROUP BY p.supplier_id
+"""
+
+
+def carrier_monthly_delays(spark: SparkSession, base: str, on_time_minutes: int = 15) -> DataFrame:
+    """Per carrier and month: flights, cancellations, mean departure delay and on-time share.
+
+    A flight is on time when it was not cancelled and arrived at most
+    ``on_time_minutes`` late; flights without an arrival delay count as not
+    on time.
+    """
+    flights = read_table(spark, base, "flights")
+    on_time = (F.col("cancelled") == 0) & (F.col("arrdelay") <= on_time_minutes)
+    return (
+        flights.groupBy("carrier", F.col("yr").alias("year"), "month")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count_if(F.col("cancelled") == 1).alias("cancelled"),
+            exact_mean("depdelay").alias("avg_depdelay"),
+            F.count_if(F.coalesce(on_time, F.lit(False))).alias("_on_time"),
+        )
+        .select(
+            "carrier", "year", "month", "flights", "cancelled", "avg_depdelay",
+            (F.col("_on_time") / F.col("flights")).alias("on_time_share"),
+        )
+    )
+
+
+CARRIER_MONTHLY_DELAYS_SQL = """
+SELECT carrier, yr AS year, month, COUNT(*) AS flights, COUNT(*) FILTER (WHERE cancelled = 1) AS cancelled,
+       CAST(SUM(depdelay) AS DOUBLE) / COUNT(depdelay) AS avg_depdelay,
+       CAST(COUNT(*) FILTER (WHERE cancelled = 0 AND arrdelay <= 15) AS DOUBLE) / COUNT(*) AS on_time_share
+FROM flights GROUP BY carrier, yr, month
+"""

@@ -157,3 +157,37 @@ def test_stream_decode_and_ingest_match_python(spark, base):
             assert i.order_id == obj.get("order_id") and i.status == obj.get("status")
         shards[rec.partition_key].add(i.shard)
     assert all(len(s) == 1 and 0 <= next(iter(s)) < 4 for s in shards.values())
+
+
+def test_phone_coverage_matches_scanner(spark, base):
+    expected = defaultdict(lambda: [0, 0, 0])
+    for a in _rows(spark, base, "accounts"):
+        e = expected[a.country]
+        e[0] += 1
+        e[1] += bool(a.phone)
+        e[2] += bool(a.phone and scan(a.phone))
+    got = {r.country: [r.accounts, r.with_phone, r.usable_phone] for r in sensitive.account_phone_coverage(spark, base).collect()}
+    assert got == dict(expected)
+
+
+def test_stream_key_lag_within_one_percent_rank(spark, base):
+    lags = defaultdict(list)
+    for rec in _rows(spark, base, "stream_records"):
+        payload = _decode(rec.data)
+        try:
+            obj = json.loads(payload) if payload is not None else None
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict) and obj.get("event_time"):
+            import datetime as dt
+
+            t = dt.datetime.fromisoformat(obj["event_time"].replace("Z", "+00:00")).replace(tzinfo=None)
+            lags[rec.partition_key].append((rec.arrival_ts - t).total_seconds())
+    for r in records.stream_key_lag(spark, base).collect():
+        values = sorted(lags[r.partition_key])
+        n = len(values)
+        assert r.records == n and abs(r.max_lag_seconds - values[-1]) < 1e-6
+        for q, v in ((0.5, r.p50_lag_seconds), (0.9, r.p90_lag_seconds)):
+            lo = sum(x < v - 1e-6 for x in values)
+            hi = sum(x <= v + 1e-6 for x in values)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1

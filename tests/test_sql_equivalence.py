@@ -79,6 +79,8 @@ CASES = {
     "sink_csv_overwrite": (tables.sink_csv_overwrite, tables.SINK_CSV_OVERWRITE_SQL),
     "sink_parquet_snappy": (tables.sink_parquet_snappy, tables.SINK_PARQUET_SNAPPY_SQL),
     "metric_hourly_rollup": (metrics.metric_hourly_rollup, metrics.METRIC_HOURLY_ROLLUP_SQL),
+    "supplier_sales": (reports.supplier_sales, reports.SUPPLIER_SALES_SQL),
+    "carrier_monthly_delays": (reports.carrier_monthly_delays, reports.CARRIER_MONTHLY_DELAYS_SQL),
     "order_status_durations": (records.order_status_durations, records.ORDER_STATUS_DURATIONS_SQL),
     "stream_late_records": (records.stream_late_records, records.STREAM_LATE_RECORDS_SQL),
     "stream_status_windows": (records.stream_status_windows, records.STREAM_STATUS_WINDOWS_SQL),
