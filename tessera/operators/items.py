@@ -182,3 +182,25 @@ def page_items(items: DataFrame, page_size: int, checkpoint) -> DataFrame:
         (F.floor(zero_based / page_size) + 1).cast("int").alias("page"),
         (zero_based % page_size + 1).cast("int").alias("position"),
     )
+
+
+def history(parsed: DataFrame, checkpoint, order_col: str = "put_id") -> DataFrame:
+    """Every version of every item: the put that wrote it and the put that replaced it.
+
+    Puts are numbered within their key in ``order_col`` order without
+    sending a busy key to one task, then each version is joined to the next
+    version of its key on (key, number). The join key includes the version
+    number, so even a key with a large share of the puts spreads over tasks.
+    """
+    from tessera.operators.ordering import number_rows
+
+    valid = parsed.where("valid").select(*KEYS, F.col(order_col).alias("put_id"), "attrs")
+    numbered = number_rows(valid, KEYS, ["put_id"], checkpoint, name="version")
+    following = numbered.select(
+        *KEYS,
+        (F.col("version") - 1).alias("version"),
+        F.col("put_id").alias("replaced_by"),
+    )
+    return numbered.join(following, [*KEYS, "version"], "left").select(
+        *KEYS, "version", "put_id", "replaced_by", "attrs", F.col("replaced_by").isNull().alias("current")
+    )

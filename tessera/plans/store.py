@@ -166,3 +166,23 @@ SELECT put_id, json_extract_string(request, '$.PutRequest.Item.created.S') AS cr
 FROM item_puts
 WHERE json_valid(request) AND json_extract(request, '$.PutRequest.Item') IS NOT NULL
 """
+
+
+def item_store_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every item with the put that wrote it and the put that replaced it."""
+    return it.history(it.parse_puts(read_table(spark, base, "item_puts")), checkpointed).drop("attrs")
+
+
+ITEM_STORE_HISTORY_SQL = """
+WITH p AS (
+  SELECT put_id,
+         json_extract_string(request, '$.PutRequest.Item.clientid.S') AS clientid,
+         json_extract_string(request, '$.PutRequest.Item.created.S') AS created
+  FROM item_puts WHERE json_valid(request)),
+v AS (
+  SELECT clientid, created, put_id,
+         row_number() OVER (PARTITION BY clientid, created ORDER BY put_id) AS version,
+         lead(put_id) OVER (PARTITION BY clientid, created ORDER BY put_id) AS replaced_by
+  FROM p WHERE clientid IS NOT NULL AND created IS NOT NULL)
+SELECT clientid, created, version, put_id, replaced_by, replaced_by IS NULL AS current FROM v
+"""

@@ -110,3 +110,11 @@ def test_number_rows_with_a_hot_group(spark):
         for pos, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2])), start=1):
             expected[r[2]] = pos
     assert got == expected
+
+
+def test_history_links_each_version_to_its_successor(spark):
+    hist = {(r.clientid, r.created, r.version): r for r in it.history(it.parse_puts(_puts(spark)), checkpointed).collect()}
+    a = [hist[("a@x", "2020-3-9T8:12Z", v)] for v in (1, 2)]
+    assert (a[0].put_id, a[0].replaced_by, a[0].current) == (1, 5, False)
+    assert (a[1].put_id, a[1].replaced_by, a[1].current) == (5, None, True)
+    assert sum(r.current for r in hist.values()) == 4
