@@ -1,14 +1,14 @@
 """Per-instance memory metrics: percent used, per-period points, gaps and alarms.
 
-Windows here are partitioned by instance and ordered by time, but they run
-over per-minute or per-hour points, never over raw samples: a series holds
-at most one row per period, so even the busiest instance's window is bounded
-by the length of its time range, not by how many samples it sent.
+Per-instance series are never windowed whole: runs and gaps use row
+numbers computed without sending an instance to one task, then group or
+join on (instance, number), and the hourly alarm joins each hour to the
+hours before it on (instance, hour).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NAMESPACE = "Custom/Memory"
@@ -61,38 +61,46 @@ def publish_points(points: DataFrame) -> DataFrame:
 
 
 def runs_above(series: DataFrame, key: str, time_col: str, value_col: str, threshold: float,
-               step_seconds: int, min_periods: int) -> DataFrame:
+               step_seconds: int, min_periods: int, checkpoint=None) -> DataFrame:
     """Maximal runs of consecutive periods with ``value_col`` above ``threshold``.
 
-    Gaps-and-islands: a period starts a new run when the previous period of
-    the same key is missing or not above the threshold. Returns key,
+    Gaps and islands without a window over a whole series: periods above the
+    threshold are numbered within their key (skew-safe numbering), and the
+    period index minus that number is constant along a run of consecutive
+    periods, so each run is one group of a partial aggregate. Returns key,
     run_start, run_end and periods for runs at least ``min_periods`` long.
     """
-    w = Window.partitionBy(key).orderBy(time_col)
+    from tessera.operators.ordering import number_rows
+    from tessera.session import checkpointed
+
     above = series.where(F.col(value_col) > threshold).select(key, time_col)
-    prev = F.lag(time_col).over(w)
-    starts = above.withColumn(
-        "_new",
-        F.when(
-            prev.isNull() | (F.col(time_col) != prev + F.expr(f"INTERVAL {step_seconds} SECONDS")), 1
-        ).otherwise(0),
-    )
-    runs = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    numbered = number_rows(above, [key], [time_col], checkpoint or checkpointed, name="_n")
+    period = F.floor(F.unix_timestamp(time_col) / F.lit(step_seconds)).cast("bigint")
     return (
-        runs.groupBy(key, "_run")
+        numbered.withColumn("_run", period - F.col("_n"))
+        .groupBy(key, "_run")
         .agg(F.min(time_col).alias("run_start"), F.max(time_col).alias("run_end"), F.count(F.lit(1)).alias("periods"))
         .where(F.col("periods") >= min_periods)
         .select(key, "run_start", "run_end", F.col("periods").cast("int"))
     )
 
 
-def gaps(samples: DataFrame) -> DataFrame:
-    """Runs of missing minutes between present minutes, per instance."""
+def gaps(samples: DataFrame, checkpoint=None) -> DataFrame:
+    """Runs of missing minutes between present minutes, per instance.
+
+    Present minutes are numbered within their instance (skew-safe), and each
+    minute is joined to the next one on (instance, number): the join key
+    spreads even the busiest instance over every task.
+    """
+    from tessera.operators.ordering import number_rows
+    from tessera.session import checkpointed
+
     minutes = samples.select("instance_id", F.date_trunc("minute", "ts").alias("minute")).distinct()
-    nxt = F.lead("minute").over(Window.partitionBy("instance_id").orderBy("minute"))
-    steps = minutes.withColumn("_next", nxt)
+    numbered = number_rows(minutes, ["instance_id"], ["minute"], checkpoint or checkpointed, name="_n")
+    following = numbered.select("instance_id", (F.col("_n") - 1).alias("_n"), F.col("minute").alias("_next"))
+    steps = numbered.join(following, ["instance_id", "_n"])
     missing = ((F.unix_timestamp("_next") - F.unix_timestamp("minute")) / 60 - 1).cast("bigint")
-    return steps.where(F.col("_next").isNotNull() & (missing > 0)).select(
+    return steps.where(missing > 0).select(
         "instance_id",
         (F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("gap_start"),
         missing.alias("missing_minutes"),
@@ -103,25 +111,24 @@ def hourly_alarm(samples: DataFrame, threshold: float, hours: int) -> DataFrame:
     """Hourly mean percent used per instance, and whether this hour closes a run.
 
     ``alarm`` is true when this hour and the ``hours - 1`` before it all have
-    samples and a mean above ``threshold``.
+    samples and a mean above ``threshold``. The earlier hours are found by
+    equi-joins on (instance, hour), which spread every instance evenly, not
+    by a window over an instance's whole series.
     """
     hourly = (
         samples.select("instance_id", F.date_trunc("hour", "ts").alias("hour"), used_percent().alias("p"))
         .groupBy("instance_id", "hour")
         .agg((F.sum("p").cast("double") / F.count("p")).alias("mean_used"))
     )
-    w = Window.partitionBy("instance_id").orderBy("hour")
-    conds = [F.coalesce(F.col("mean_used") > threshold, F.lit(False))]
+    above = hourly.where(F.col("mean_used") > threshold).select("instance_id", "hour")
+    result = hourly.withColumn("_ok", F.coalesce(F.col("mean_used") > threshold, F.lit(False)))
     for back in range(1, hours):
-        prev_hour = F.lag("hour", back).over(w)
-        prev_mean = F.lag("mean_used", back).over(w)
-        conds.append(
-            F.coalesce(
-                (prev_hour == F.col("hour") - F.expr(f"INTERVAL {back} HOURS")) & (prev_mean > threshold),
-                F.lit(False),
-            )
+        earlier = above.select(
+            "instance_id",
+            (F.col("hour") + F.expr(f"INTERVAL {back} HOURS")).alias("hour"),
+            F.lit(True).alias(f"_above_{back}"),
+        )
+        result = result.join(earlier, ["instance_id", "hour"], "left").withColumn(
+            "_ok", F.col("_ok") & F.coalesce(F.col(f"_above_{back}"), F.lit(False))
         )
-    alarm = conds[0]
-    for c in conds[1:]:
-        alarm = alarm & c
-    return hourly.select("instance_id", "hour", "mean_used", alarm.alias("alarm"))
+    return result.select("instance_id", "hour", "mean_used", F.col("_ok").alias("alarm"))
