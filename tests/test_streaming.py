@@ -75,3 +75,23 @@ def test_incremental_load_skips_loaded_files(spark, scratch):
     load_new_files(spark, src, spark.createDataFrame([], schema).schema, target, ck, 3)
     got = sorted((r.k, r.v, r.run) for r in loaded(spark, target).collect())
     assert got == [(1, "a", 1), (1, "a", 1), (2, "b", 3)]
+
+
+def test_latest_status_ignores_older_late_events_across_restarts(spark, scratch):
+    t0 = dt.datetime(2024, 3, 2, 9, 0)
+    event = lambda seq, status, when: _record(
+        seq, "k", _b64({"order_id": 7, "status": status, "event_time": when, "amount": float(seq)}), t0
+    )
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    stream = lambda: spark.readStream.schema(SCHEMA).parquet(src)
+    # Made-up order events: a paid event, then a shipped one, then a late, older packed one.
+    _delivery(spark, src, [event(1, "paid", "2024-03-02T08:00:00Z")])
+    first = records.merge_latest_status(spark, stream(), work).collect()
+    assert [(r.status, r.sequence_number) for r in first] == [("paid", 1)]
+    _delivery(spark, src, [event(2, "shipped", "2024-03-02T08:30:00Z")])
+    records.merge_latest_status(spark, stream(), work)
+    _delivery(spark, src, [event(3, "packed", "2024-03-02T08:10:00Z"), event(4, "shipped", "2024-03-02T08:30:00Z")])
+    final = records.merge_latest_status(spark, stream(), work).collect()
+    assert [(r.order_id, r.status, r.sequence_number) for r in final] == [(7, "shipped", 4)]
+    again = records.merge_latest_status(spark, stream(), work).collect()
+    assert [tuple(r) for r in again] == [tuple(r) for r in final]
