@@ -118,3 +118,26 @@ def test_history_links_each_version_to_its_successor(spark):
     assert (a[0].put_id, a[0].replaced_by, a[0].current) == (1, 5, False)
     assert (a[1].put_id, a[1].replaced_by, a[1].current) == (5, None, True)
     assert sum(r.current for r in hist.values()) == 4
+
+
+def test_number_rows_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    rows_strategy = st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(-5, 5)), min_size=0, max_size=60
+    )
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows_strategy, st.integers(1, 7))
+    def check(rows, parts):
+        data = [(g, t, i) for i, (g, t) in enumerate(rows)]
+        df = spark.createDataFrame(data, "g string, t int, i int").repartition(parts)
+        got = {r.i: r.n for r in number_rows(df, ["g"], ["t", "i"], checkpointed).collect()}
+        expected = {}
+        for g in {d[0] for d in data}:
+            members = sorted((d for d in data if d[0] == g), key=lambda d: (d[1], d[2]))
+            expected.update({d[2]: pos for pos, d in enumerate(members, start=1)})
+        assert got == expected
+
+    check()

@@ -95,3 +95,28 @@ def test_latest_status_ignores_older_late_events_across_restarts(spark, scratch)
     assert [(r.order_id, r.status, r.sequence_number) for r in final] == [(7, "shipped", 4)]
     again = records.merge_latest_status(spark, stream(), work).collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in final]
+
+
+SAMPLE_SCHEMA = "instance_id string, ts timestamp, total_kib bigint, available_kib bigint, received_at timestamp"
+
+
+def test_metric_points_stream_equals_batch_with_repeats_and_late_rows(spark, scratch):
+    from tessera.operators import series
+    from tessera.streaming.metrics import fold_points, stream_points
+
+    t0 = dt.datetime(2024, 3, 1, 10, 0, 5)
+    minute = lambda m, s=0: t0 + dt.timedelta(minutes=m, seconds=s)
+    first = [("i-1", minute(0), 100, 40, minute(0, 2)), ("i-1", minute(1), 100, 30, minute(1, 2)), ("i-2", minute(0), 0, 0, minute(0, 3))]
+    # The second delivery repeats a row exactly and brings a sample taken 90 minutes earlier.
+    second = [("i-1", minute(1), 100, 30, minute(1, 2)), ("i-1", minute(-90), 100, 10, minute(2, 0)), ("i-1", minute(1, 20), 100, None, minute(2, 1))]
+    src, work = os.path.join(scratch, "samples"), os.path.join(scratch, "work")
+    for rows in (first, second):
+        spark.createDataFrame(rows, SAMPLE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        log = stream_points(spark.readStream.schema(SAMPLE_SCHEMA).parquet(src), work)
+    streamed = series.publish_points(fold_points(log, spark)).collect()
+    batch = series.publish_points(series.minute_points(series.distinct_samples(spark.createDataFrame(first + second, SAMPLE_SCHEMA)))).collect()
+    key = lambda rows: sorted(tuple(r) for r in rows)
+    assert key(streamed) == key(batch)
+    assert {(r.minute, r.samples) for r in streamed if r.instance_id == "i-1"} == {
+        (dt.datetime(2024, 3, 1, 10, 0), 1), (dt.datetime(2024, 3, 1, 10, 1), 1), (dt.datetime(2024, 3, 1, 8, 30), 1)
+    }
