@@ -74,3 +74,35 @@ def test_hot_paths_have_no_python_evaluation(spark, small_dir):
     ):
         plan = _physical(job(spark, small_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _files_read(df) -> int:
+    """Files the Parquet scans of an executed query opened, from the scan metrics."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        plan = plan.executedPlan()
+    leaves = plan.collectLeaves()
+    total = 0
+    for i in range(leaves.size()):
+        node = leaves.apply(i)
+        metric = node.metrics().get("numFiles")
+        if metric.isDefined():
+            total += metric.get().value()
+    return total
+
+
+def test_date_layout_reads_a_small_part(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    result = tables.cluster_by_date(spark, base)
+    stored = spark.read.parquet(result.inputFiles()[0].rsplit("/order_month=", 1)[0])
+    written = len(stored.inputFiles())
+    read = _files_read(result)
+    assert 0 < read <= written / 10
+
+
+def test_place_layout_reads_a_small_part(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    result = tables.cluster_by_composite(spark, base)
+    stored = spark.read.parquet(result.inputFiles()[0].rsplit("/country=", 1)[0])
+    assert 0 < _files_read(result) <= len(stored.inputFiles()) / 4
