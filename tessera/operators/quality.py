@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames with the same columns, matched by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -93,6 +94,3 @@ def bound_violations(
         .select(F.lit(table_name).alias("table_name"), "key", F.col("c").alias("column_name"), F.col("v").alias("value"))
     )
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return _union_all(frames)
