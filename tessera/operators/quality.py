@@ -8,6 +8,7 @@ to the driver.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -94,3 +95,46 @@ def bound_violations(
         .select(F.lit(table_name).alias("table_name"), "key", F.col("c").alias("column_name"), F.col("v").alias("value"))
     )
 
+
+
+def checked_append(
+    spark,
+    table_path: str,
+    new_rows: DataFrame,
+    key: str,
+    required: list[str],
+    references: list[tuple[str, DataFrame, str]],
+) -> DataFrame:
+    """Append only the rows of a batch that keep the table's constraints.
+
+    Each new row is checked, in order, for nulls in required columns, a key
+    repeated inside the batch, a key already in the table, and references
+    (column, parent frame, parent column) with no parent. Rows that pass are
+    appended to the Parquet table at ``table_path``; every new row is
+    returned with ``outcome`` = 'appended' or the first rule it breaks.
+    Key and reference checks are joins on the key values, which adaptive
+    execution splits when one value is very frequent.
+    """
+    from tessera.operators.joins import broadcast_when_bounded
+
+    batch_keys = new_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = broadcast_when_bounded(batch_keys.where(F.col("_copies") > 1).select(key, F.lit(True).alias("_repeated")))
+    existing = spark.read.parquet(table_path).select(key).distinct().withColumn("_existing", F.lit(True))
+    checked = new_rows.join(repeated, key, "left").join(existing, key, "left")
+    rules = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in required]
+    rules += [
+        F.when(F.col("_repeated"), F.lit("repeated_key")),
+        F.when(F.col("_existing"), F.lit("existing_key")),
+    ]
+    for i, (col, parent, parent_col) in enumerate(references):
+        flag = f"_known_{i}"
+        known = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True))
+        checked = checked.join(known, col, "left")
+        rules.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(f"unknown:{col}")))
+    outcome = F.coalesce(*rules, F.lit("appended"))
+    result = checked.withColumn("outcome", outcome).select(*new_rows.columns, "outcome")
+    staging = f"{table_path.rstrip('/')}_batch_{uuid.uuid4().hex[:12]}"
+    result.write.mode("errorifexists").parquet(staging)
+    outcomes = spark.read.parquet(staging)
+    outcomes.where(F.col("outcome") == "appended").drop("outcome").write.mode("append").parquet(table_path)
+    return outcomes

@@ -192,3 +192,51 @@ SELECT order_id, product_id, unit_price, quantity, discount, source_file, delive
        WHEN copy_no > 1 THEN 'duplicate' END AS reason
 FROM r
 """
+
+
+APPEND_CUTOFF = "2024-01-01"
+
+
+def append_orders_checked(spark: SparkSession, base: str, cutoff: str = APPEND_CUTOFF) -> DataFrame:
+    """Append the orders placed from ``cutoff`` on to a table of the earlier orders, keeping its constraints.
+
+    The earlier orders form the stored table; the later ones arrive as a new
+    batch and are appended only when they have an id, an account and an
+    employee, a key not yet used, and known account and employee
+    references. Every new order is returned with its outcome.
+    """
+    from pyspark.sql import functions as F
+
+    table = f"{work_dir(spark, 'orders_table')}/orders"
+    headers = read_table(spark, base, "order_headers")
+    since = F.col("order_date") >= F.lit(cutoff).cast("date")
+    headers.where(~since).write.parquet(table)
+    outcomes = q.checked_append(
+        spark,
+        table,
+        headers.where(since),
+        "order_id",
+        ["order_id", "customer_code", "employee_id"],
+        [
+            ("customer_code", read_table(spark, base, "accounts"), "customer_code"),
+            ("employee_id", read_table(spark, base, "staff"), "employee_id"),
+        ],
+    )
+    return outcomes.select("order_id", "customer_code", "employee_id", "order_date", "outcome")
+
+
+APPEND_ORDERS_CHECKED_SQL = """
+WITH n AS (SELECT * FROM order_headers WHERE order_date >= DATE '2024-01-01'),
+r AS (SELECT order_id FROM n GROUP BY order_id HAVING COUNT(*) > 1),
+e AS (SELECT DISTINCT order_id FROM order_headers WHERE order_date < DATE '2024-01-01')
+SELECT n.order_id, n.customer_code, n.employee_id, n.order_date,
+  CASE WHEN n.order_id IS NULL THEN 'null:order_id'
+       WHEN n.customer_code IS NULL THEN 'null:customer_code'
+       WHEN n.employee_id IS NULL THEN 'null:employee_id'
+       WHEN n.order_id IN (SELECT order_id FROM r) THEN 'repeated_key'
+       WHEN n.order_id IN (SELECT order_id FROM e) THEN 'existing_key'
+       WHEN n.customer_code NOT IN (SELECT customer_code FROM accounts) THEN 'unknown:customer_code'
+       WHEN n.employee_id NOT IN (SELECT employee_id FROM staff) THEN 'unknown:employee_id'
+       ELSE 'appended' END AS outcome
+FROM n
+"""

@@ -64,6 +64,7 @@ CASES = {
     "check_foreign_key": (checks.check_foreign_key, checks.CHECK_FOREIGN_KEY_SQL),
     "check_type_bounds": (checks.check_type_bounds, checks.CHECK_TYPE_BOUNDS_SQL),
     "quarantine_order_lines": (checks.quarantine_order_lines, checks.QUARANTINE_ORDER_LINES_SQL),
+    "append_orders_checked": (checks.append_orders_checked, checks.APPEND_ORDERS_CHECKED_SQL),
     "metric_percent_used": (metrics.metric_percent_used, metrics.METRIC_PERCENT_USED_SQL),
     "metric_alarm": (metrics.metric_alarm, metrics.METRIC_ALARM_SQL),
     "host_sample_gaps": (metrics.host_sample_gaps, metrics.HOST_SAMPLE_GAPS_SQL),
