@@ -141,3 +141,27 @@ def test_number_rows_property(spark):
         assert got == expected
 
     check()
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    # A key holding most rows must not be numbered inside a single task.
+    rows = [("hot" if i % 10 else f"k{i}", i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, t int").repartition(8)
+    spread = {}
+    original = checkpointed
+
+    def capture(frame):
+        out = original(frame)
+        for r in out.groupBy("_part").agg(F.count_if(F.col("g") == "hot").alias("hot")).collect():
+            spread[r["_part"]] = r["hot"]
+        return out
+
+    from tessera.session import session_conf
+
+    # Small test data would otherwise be merged into one partition by
+    # adaptive execution, which only merges partitions below its target size.
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_rows(df, ["g"], ["t"], capture)
+        assert numbered.where("g = 'hot'").agg(F.max("n")).first()[0] == 3600
+    assert sum(1 for v in spread.values() if v > 0) >= 4
+    assert max(spread.values()) <= 3600 / 2
