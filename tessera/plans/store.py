@@ -186,3 +186,49 @@ v AS (
   FROM p WHERE clientid IS NOT NULL AND created IS NOT NULL)
 SELECT clientid, created, version, put_id, replaced_by, replaced_by IS NULL AS current FROM v
 """
+
+
+# The current items with their attribute maps, in DuckDB. Maps compare by
+# content in the tests; engines may hash them differently.
+def _item_maps_sql(where: str = "TRUE") -> str:
+    return f"""
+WITH p AS (
+  SELECT put_id, request,
+         json_extract_string(request, '$.PutRequest.Item.clientid.S') AS clientid,
+         json_extract_string(request, '$.PutRequest.Item.created.S') AS created
+  FROM item_puts WHERE json_valid(request) AND {where}),
+cur AS (
+  SELECT clientid, created, arg_max(request, put_id) AS request, max(put_id) AS last_put_id
+  FROM p WHERE clientid IS NOT NULL AND created IS NOT NULL GROUP BY clientid, created),
+items AS (
+  SELECT clientid, created, last_put_id,
+         map_from_entries(list_transform(
+           list_filter(json_keys(j), lambda k: k NOT IN ('clientid', 'created')),
+           lambda k: {{'key': k, 'value': {{'S': json_extract_string(j, '$."' || k || '".S'),
+                                         'N': json_extract_string(j, '$."' || k || '".N')}}}})) AS attrs
+  FROM (SELECT *, json_extract(request, '$.PutRequest.Item') AS j FROM cur))
+"""
+
+
+LOAD_STORE_ITEMS_SQL = _item_maps_sql() + "SELECT clientid, created, attrs, last_put_id FROM items"
+
+KV_FILTER_STRING_SQL = _item_maps_sql() + (
+    f"SELECT clientid, created, attrs FROM items WHERE clientid = '{HOT_CLIENT}'"
+)
+
+KV_QUERY_KEY_SQL = KV_FILTER_STRING_SQL + " ORDER BY created"
+
+KV_SCAN_LIMIT_SQL = _item_maps_sql() + "SELECT clientid, created, attrs FROM items ORDER BY clientid, created LIMIT 25"
+
+KV_BATCH_UPSERT_SQL = """
+WITH b AS ({base}), u AS ({updates})
+SELECT COALESCE(u.clientid, b.clientid) AS clientid, COALESCE(u.created, b.created) AS created,
+       CASE WHEN u.last_put_id IS NOT NULL THEN u.attrs ELSE b.attrs END AS attrs,
+       COALESCE(u.last_put_id, b.last_put_id) AS last_put_id,
+       CASE WHEN u.last_put_id IS NULL THEN 'unchanged' WHEN b.last_put_id IS NULL THEN 'inserted'
+            ELSE 'replaced' END AS change
+FROM b FULL OUTER JOIN u ON b.clientid = u.clientid AND b.created = u.created
+""".format(
+    base=_item_maps_sql("submitted_at < TIMESTAMP '2020-11-01 00:00:00'") + "SELECT * FROM items",
+    updates=_item_maps_sql("submitted_at >= TIMESTAMP '2020-11-01 00:00:00'") + "SELECT * FROM items",
+)

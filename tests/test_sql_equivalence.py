@@ -53,6 +53,9 @@ CASES = {
     "temp_view_sql": (reports.temp_view_sql, reports.TEMP_VIEW_SQL_SQL),
     "review_product_summary": (reports.review_product_summary, reports.REVIEW_PRODUCT_SUMMARY_SQL),
     "kv_project": (store.kv_project, store.KV_PROJECT_SQL),
+    "load_store_items": (store.load_store_items, store.LOAD_STORE_ITEMS_SQL),
+    "kv_filter_string": (store.kv_filter_string, store.KV_FILTER_STRING_SQL),
+    "kv_batch_upsert": (store.kv_batch_upsert, store.KV_BATCH_UPSERT_SQL),
     "kv_filter_number_eq": (store.kv_filter_number_eq, store.KV_FILTER_NUMBER_EQ_SQL),
     "kv_filter_number_gt": (store.kv_filter_number_gt, store.KV_FILTER_NUMBER_GT_SQL),
     "kv_scan_pages": (store.kv_scan_pages, store.KV_SCAN_PAGES_SQL),
@@ -95,6 +98,8 @@ ORDERED = {
     "sort_ascending": (relational.sort_ascending, relational.SORT_ASCENDING_SQL),
     "sort_descending": (relational.sort_descending, relational.SORT_DESCENDING_SQL),
     "top_k": (relational.top_k, relational.TOP_K_SQL),
+    "kv_query_key": (store.kv_query_key, store.KV_QUERY_KEY_SQL),
+    "kv_scan_limit": (store.kv_scan_limit, store.KV_SCAN_LIMIT_SQL),
 }
 
 
