@@ -58,6 +58,12 @@ def _repair(texts: pd.Series) -> pd.Series:
     return texts.map(repair_value, na_action="ignore")
 
 
+def repair_value_column(col: Column | str) -> Column:
+    """The Python helper applied to every row of the column; use on rows that need it."""
+    c = F.col(col) if isinstance(col, str) else col
+    return _repair(c)
+
+
 def repair_text(col: Column | str) -> Column:
     """The column with UTF-8 text that was read as Windows-1252 restored."""
     c = F.col(col) if isinstance(col, str) else col

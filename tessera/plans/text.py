@@ -5,21 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text_repair import repair_text
 from tessera.session import read_table
 
 TEXT_COLUMNS = ["product_title", "review_headline", "review_body"]
 
 
 def repair_misdecoded_text(spark: SparkSession, base: str) -> DataFrame:
-    """Review titles, headlines and bodies with mis-decoded characters restored, one row per review row."""
-    reviews = read_table(spark, base, "product_reviews")
-    fixed = reviews.select("review_id", *[repair_text(c).alias(c) for c in TEXT_COLUMNS], *[F.col(c).alias(f"_{c}") for c in TEXT_COLUMNS])
-    changed = None
-    for c in TEXT_COLUMNS:
-        diff = ~F.col(c).eqNullSafe(F.col(f"_{c}"))
-        changed = diff if changed is None else changed | diff
-    return fixed.select("review_id", *TEXT_COLUMNS, changed.alias("repaired"))
+    """Review titles, headlines and bodies with mis-decoded characters restored, one row per review row.
+
+    Only rows whose text shows a mis-decoded sequence go through the Python
+    helper; Spark would otherwise evaluate it for every row even inside a
+    conditional. The other rows pass through unchanged on the JVM, and the
+    two parts are stacked again.
+    """
+    from functools import reduce
+
+    from tessera.functions.text_repair import MOJIBAKE_HINT, repair_value_column
+
+    reviews = read_table(spark, base, "product_reviews").select("review_id", *TEXT_COLUMNS)
+    hint = F.coalesce(reduce(lambda a, b: a | b, [F.col(c).rlike(MOJIBAKE_HINT) for c in TEXT_COLUMNS]), F.lit(False))
+    suspect = reviews.where(hint)
+    fixed = suspect.select(
+        "review_id", *[repair_value_column(c).alias(c) for c in TEXT_COLUMNS], *[F.col(c).alias(f"_{c}") for c in TEXT_COLUMNS]
+    )
+    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TEXT_COLUMNS])
+    repaired = fixed.select("review_id", *TEXT_COLUMNS, changed.alias("repaired"))
+    untouched = reviews.where(~hint).select("review_id", *TEXT_COLUMNS, F.lit(False).alias("repaired"))
+    return repaired.unionByName(untouched)
 
 
 HELD_OUT_BUCKETS = 5

@@ -55,3 +55,20 @@ def test_classifier_held_out_quality(spark, scale):
         if of_class:
             assert sum(r.predicted == label for r in of_class) / len(of_class) >= 0.6
     assert all(0.0 <= r.score <= 1.0 for r in rows)
+
+
+def test_repair_job_matches_helper_on_every_row(spark):
+    from tessera.plans.text import TEXT_COLUMNS, repair_misdecoded_text
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    source = spark.read.parquet(os.path.join(base, "product_reviews.parquet")).collect()
+    got = repair_misdecoded_text(spark, base).collect()
+    assert len(got) == len(source)
+    expected = sorted(
+        (r.review_id, *[repair_value(r[c]) for c in TEXT_COLUMNS], any(repair_value(r[c]) != r[c] for c in TEXT_COLUMNS))
+        for r in source
+    )
+    assert sorted(tuple(r) for r in got) == expected
+    assert any(r.repaired for r in got)
+    plan = repair_misdecoded_text(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "Filter" in plan
