@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files of lineage cuts are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Listing many small delivery folders: a few listing tasks each handle
     # many folders instead of one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
