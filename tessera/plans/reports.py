@@ -451,3 +451,44 @@ SELECT carrier, yr AS year, month, COUNT(*) AS flights, COUNT(*) FILTER (WHERE c
        CAST(COUNT(*) FILTER (WHERE cancelled = 0 AND arrdelay <= 15) AS DOUBLE) / COUNT(*) AS on_time_share
 FROM flights GROUP BY carrier, yr, month
 """
+
+
+def employee_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Per employee who took orders: name, orders, lines, units and net revenue.
+
+    Lines are folded per order, attached to the headers and folded per
+    employee; the staff table (which does not grow) supplies the names.
+    Orders without an employee are left out.
+    """
+    per_order = lines_per_order(read_table(spark, base, "order_lines"))
+    headers = read_table(spark, base, "order_headers").select("order_id", "employee_id").where(
+        F.col("employee_id").isNotNull()
+    )
+    per_employee = (
+        headers.join(per_order, "order_id", "left")
+        .groupBy("employee_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
+            F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        )
+    )
+    staff = read_table(spark, base, "staff").select("employee_id", "first_name", "last_name")
+    return per_employee.join(staff, "employee_id", "left").select(
+        "employee_id", "first_name", "last_name", "orders", "lines", "units", "revenue"
+    )
+
+
+EMPLOYEE_SALES_SQL = f"""
+WITH po AS (
+  SELECT order_id, COUNT(*) AS lines, SUM(quantity) AS units, SUM({LINE_REVENUE_SQL_EXPR}) AS revenue
+  FROM order_lines GROUP BY order_id),
+pe AS (
+  SELECT h.employee_id, COUNT(*) AS orders, CAST(COALESCE(SUM(po.lines), 0) AS BIGINT) AS lines,
+         CAST(COALESCE(SUM(po.units), 0) AS BIGINT) AS units, COALESCE(SUM(po.revenue), 0.0) AS revenue
+  FROM order_headers h LEFT JOIN po ON h.order_id = po.order_id
+  WHERE h.employee_id IS NOT NULL GROUP BY h.employee_id)
+SELECT pe.employee_id, s.first_name, s.last_name, pe.orders, pe.lines, pe.units, pe.revenue
+FROM pe LEFT JOIN staff s ON pe.employee_id = s.employee_id
+"""

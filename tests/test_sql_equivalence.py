@@ -84,6 +84,7 @@ CASES = {
     "sink_parquet_snappy": (tables.sink_parquet_snappy, tables.SINK_PARQUET_SNAPPY_SQL),
     "metric_hourly_rollup": (metrics.metric_hourly_rollup, metrics.METRIC_HOURLY_ROLLUP_SQL),
     "supplier_sales": (reports.supplier_sales, reports.SUPPLIER_SALES_SQL),
+    "employee_sales": (reports.employee_sales, reports.EMPLOYEE_SALES_SQL),
     "item_store_history": (store.item_store_history, store.ITEM_STORE_HISTORY_SQL),
     "carrier_monthly_delays": (reports.carrier_monthly_delays, reports.CARRIER_MONTHLY_DELAYS_SQL),
     "order_status_durations": (records.order_status_durations, records.ORDER_STATUS_DURATIONS_SQL),
