@@ -70,3 +70,18 @@ def test_typing_rejects_with_first_failing_column(spark, scratch):
     rejected = sorted(r.reason for r in read_outcome(spark, path, REJECTED).collect())
     assert [(r.a, r.q, r.note) for r in loaded] == [(1, 5, "ok")]
     assert rejected == ["null:a", "null:q", "type:a", "type:q"]
+
+
+def test_crlf_parts_and_missing_final_newline(spark, scratch):
+    folder = os.path.join(scratch, "parts")
+    os.makedirs(folder)
+    # Made-up order-line export split in two parts with Windows line ends.
+    with open(os.path.join(folder, "lines.csv.1"), "w", newline="") as fh:
+        fh.write("OrderID,ProductID,Quantity\r\n10248,11,12\r\n10248,42,10")
+    with open(os.path.join(folder, "lines.csv.2"), "w", newline="") as fh:
+        fh.write("OrderID,ProductID,Quantity\r\n10249,14,9\r\n")
+    rows = read_csv_text(spark, os.path.join(folder, "lines.csv.*")).collect()
+    assert sorted(tuple(r) for r in rows) == [("10248", "11", "12"), ("10248", "42", "10"), ("10249", "14", "9")]
+    assert read_csv_text(spark, os.path.join(folder, "lines.csv.*")).columns == ["OrderID", "ProductID", "Quantity"]
+    whole = read_csv_text(spark, os.path.join(folder, "lines.csv.*"), multiline=True).collect()
+    assert sorted(tuple(r) for r in whole) == sorted(tuple(r) for r in rows)
