@@ -12,6 +12,7 @@ ROWS = [
     ("1", "Alfa, Ltd", '  say "hi"  ', None, "00123"),
     ("2", "", "Çà et là", "x", "0"),
     ("3", "trailing  ", "multi\nline", "", None),
+    ("4", "literal \\n and \\x", "C:\\path", "a,b", '""'),
 ]
 SCHEMA = "id string, name string, note string, extra string, code string"
 
@@ -31,7 +32,7 @@ def test_recursive_read_finds_every_file_once(spark, scratch):
     write_csv(df.where("id = '1'"), os.path.join(scratch, "a", "deep", "er"))
     write_csv(df.where("id <> '1'"), os.path.join(scratch, "b"))
     back = read_csv_text(spark, [os.path.join(scratch, "a"), os.path.join(scratch, "b")], recursive=True, multiline=True)
-    assert sorted(r.id for r in back.collect()) == ["1", "2", "3"]
+    assert sorted(r.id for r in back.collect()) == ["1", "2", "3", "4"]
 
 
 def test_manifest_settings_and_copies(spark, scratch):
@@ -48,7 +49,7 @@ def test_manifest_settings_and_copies(spark, scratch):
         )
     prefixes, options = parse_manifest(open(manifest).read())
     assert len(prefixes) == 2 and options == {"sep": ",", "quote": '"', "header": True}
-    assert sorted(r.id for r in read_manifest(spark, manifest).collect()) == ["1", "2", "2", "3"]
+    assert sorted(r.id for r in read_manifest(spark, manifest).collect()) == ["1", "2", "2", "3", "4"]
 
 
 def test_bind_by_name_ignores_case_and_underscores():
