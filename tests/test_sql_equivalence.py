@@ -74,6 +74,7 @@ CASES = {
     "staff_reporting_chain": (hierarchy.staff_reporting_chain, hierarchy.STAFF_REPORTING_CHAIN_SQL),
     "normalize_reviews": (reviews.normalize_reviews, reviews.NORMALIZE_REVIEWS_SQL),
     "insert_values": (tables.insert_values, tables.INSERT_VALUES_SQL),
+    "create_table_typed": (tables.create_table_typed, tables.CREATE_TABLE_TYPED_SQL),
     "column_defaults": (tables.column_defaults, tables.COLUMN_DEFAULTS_SQL),
     "create_table_as_select": (tables.create_table_as_select, tables.CREATE_TABLE_AS_SELECT_SQL),
     "insert_select": (tables.insert_select, tables.INSERT_SELECT_SQL),
