@@ -128,37 +128,62 @@ CHECK_TYPE_BOUNDS_SQL = " UNION ALL ".join(
 LINE_COLUMNS = ["order_id", "product_id", "unit_price", "quantity", "discount", "source_file", "delivered_at"]
 
 
-def classify_order_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+# Copies of one row are re-created in chunks of this size, each chunk in its own task.
+COPY_CHUNK = 100_000
+
+
+def classify_order_lines(
+    lines: DataFrame, headers: DataFrame, products: DataFrame, copy_chunk: int = COPY_CHUNK
+) -> DataFrame:
     """Every order line with the first quality rule it breaks, or null when clean.
 
     Rules in order: null quantity, quantity not above zero, discount null or
     outside 0..1, unknown order, unknown product, repeat of an identical
     earlier row (the first copy stays clean).
 
-    Repeats are found without gathering a group of copies in one task: each
-    row gets an id, the smallest id per distinct row is found by a partial
-    aggregate (copies fold map-side), and rows then join those first ids on
-    the id itself, which spreads evenly. The product ids are a catalogue that
-    does not grow; they are broadcast when their count is within bounds.
+    Identical rows are folded to one row with their number of copies (a
+    partial aggregate, so copies fold map-side), each distinct row is
+    checked once, and the copies are re-created at the end: the first copy
+    keeps the row's own outcome and the others are repeats. Rows with many
+    copies are re-created in chunks spread over tasks, so a group of copies
+    holding a large share of the table never lands in one task. The product
+    ids are a catalogue that does not grow; they are broadcast when their
+    count is within bounds.
     """
-    rows = lines.select(*LINE_COLUMNS).withColumn("_row", F.monotonically_increasing_id())
-    firsts = rows.groupBy(*LINE_COLUMNS).agg(F.min("_row").alias("_row")).select("_row", F.lit(True).alias("_first"))
+    groups = lines.select(*LINE_COLUMNS).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     known_orders = headers.select("order_id").distinct().withColumn("_order_known", F.lit(True))
     known_products = broadcast_when_bounded(
         products.select("product_id").distinct().withColumn("_product_known", F.lit(True))
     )
-    joined = rows.join(firsts, "_row", "left").join(known_orders, "order_id", "left").join(
-        known_products, "product_id", "left"
-    )
-    reason = (
+    own = (
         F.when(F.col("quantity").isNull(), F.lit("null_quantity"))
         .when(F.col("quantity") <= 0, F.lit("bad_quantity"))
         .when(F.col("discount").isNull() | (F.col("discount") < 0) | (F.col("discount") > 1), F.lit("bad_discount"))
         .when(F.col("_order_known").isNull(), F.lit("unknown_order"))
         .when(F.col("_product_known").isNull(), F.lit("unknown_product"))
-        .when(F.col("_first").isNull(), F.lit("duplicate"))
     )
-    return joined.select(*LINE_COLUMNS, reason.alias("reason"))
+    checked = (
+        groups.join(known_orders, "order_id", "left")
+        .join(known_products, "product_id", "left")
+        .select(*LINE_COLUMNS, "_copies", own.alias("_own"))
+    )
+    small = checked.where(F.col("_copies") <= copy_chunk).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))
+    )
+    chunks = (
+        checked.where(F.col("_copies") > copy_chunk)
+        .withColumn(
+            "_chunk",
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / copy_chunk).cast("bigint"))),
+        )
+        .repartition(*LINE_COLUMNS, "_chunk")
+    )
+    first = F.col("_chunk") * copy_chunk + 1
+    last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * copy_chunk)
+    large = chunks.withColumn("_copy", F.explode(F.sequence(first.cast("bigint"), last.cast("bigint")))).drop("_chunk")
+    copies = small.unionByName(large)
+    reason = F.coalesce(F.col("_own"), F.when(F.col("_copy") > 1, F.lit("duplicate")))
+    return copies.select(*LINE_COLUMNS, reason.alias("reason"))
 
 
 def quarantine_order_lines(spark: SparkSession, base: str) -> DataFrame:

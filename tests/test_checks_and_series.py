@@ -101,3 +101,18 @@ def test_review_text_functions(spark):
         (False, dt.date(1998, 1, 2), "positive", None),
         (None, None, "other", ""),
     ]
+
+
+def test_quarantine_spreads_many_copies_in_chunks(spark):
+    ts = dt.datetime(2024, 1, 1)
+    row = (1, 1, 1.0, 2, 0.1, "f", ts)
+    # Made-up order lines: one row copied 23 times and one bad row copied 5 times.
+    lines = spark.createDataFrame(
+        [row] * 23 + [(1, 1, 1.0, 0, 0.1, "g", ts)] * 5,
+        "order_id bigint, product_id bigint, unit_price float, quantity int, discount float, source_file string, delivered_at timestamp",
+    )
+    headers = spark.createDataFrame([(1,)], "order_id bigint")
+    products = spark.createDataFrame([(1,)], "product_id bigint")
+    got = [r.reason for r in classify_order_lines(lines, headers, products, copy_chunk=4).collect()]
+    assert len(got) == 28
+    assert got.count(None) == 1 and got.count("duplicate") == 22 and got.count("bad_quantity") == 5
