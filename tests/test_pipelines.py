@@ -44,3 +44,29 @@ def test_warehouse_load_reports_extra_missing_and_rejects(spark, scratch):
     row = load_warehouse_tables(spark, [load], os.path.join(scratch, "out")).first()
     assert (row.rows_read, row.rows_loaded, row.rows_rejected) == (3, 1, 2)
     assert list(row.extra_columns) == ["fax_old"] and list(row.missing_columns) == ["salary"]
+
+
+def test_redact_to_parquet_masks_and_records(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from tessera.plans.pipelines import redact_to_parquet
+
+    # Made-up account rows with invented phone numbers and a postal code that must survive.
+    _csv(os.path.join(scratch, "in", "a", "deep", "p.csv"),
+         'code,phone,postal,notes\nK1,(206) 555-0100,12345-678,"Call 555-1234, ext 12"\nK2,,A-123 45,""\n')
+    _csv(os.path.join(scratch, "in", "b", "q.csv"), "code,phone,postal,notes\nK3,88.60.15.31,00123,gateway 10.1.200.3\n")
+    out = os.path.join(scratch, "out")
+    rows = {r.code: r for r in redact_to_parquet(spark, [os.path.join(scratch, "in")], out).collect()}
+    assert rows["K1"].phone == "******" and rows["K1"].postal == "12345-678" and rows["K1"].notes == "Call ******, ext 12"
+    assert [(e["column"], e["count"]) for e in rows["K1"].detected_entities] == [("notes", 1), ("phone", 1)]
+    assert rows["K2"].phone is None and rows["K2"].notes == "" and rows["K2"].detected_entities == []
+    assert rows["K3"].phone == "******" and rows["K3"].notes == "gateway 10.1.200.3"
+    files = glob.glob(os.path.join(out, "*.parquet"))
+    assert files and all(pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "SNAPPY" for f in files)
+    from tessera.operators.privacy import redact
+
+    published = spark.read.parquet(out).drop("detected_entities")
+    again = redact(published, ["code", "phone", "postal", "notes"]).collect()
+    assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in published.collect())
