@@ -55,3 +55,19 @@ def test_date_range_includes_both_end_days(spark, scratch):
     _write(spark, scratch, "order_headers", rows, schema)
     assert sorted(r.order_id for r in relational.filter_between_dates(spark, scratch).collect()) == [1, 2]
     assert relational.agg_sum(spark, scratch).first().total_subtotal == Decimal("2.00")
+
+
+def test_stored_sale_prices_are_a_snapshot(spark, scratch):
+    from tessera.plans import tables
+
+    # Made-up catalogue rows; the catalogue is replaced after the table is stored.
+    _write(spark, scratch, "products", [_product(1, "Cap", "9.95", "Accessories"), _product(2, "Tee", "24.95", "Mens"),
+                                        _product(3, "Bag", None, "Accessories")], PRODUCT_SCHEMA)
+    stored = tables.create_table_as_select(spark, scratch)
+    before = sorted(tuple(r) for r in stored.collect())
+    spark.createDataFrame([_product(1, "Cap", "99.95", "Accessories")], PRODUCT_SCHEMA).write.mode("overwrite").parquet(
+        os.path.join(scratch, "products.parquet")
+    )
+    assert sorted(tuple(r) for r in stored.collect()) == before == [(1, Decimal("6.97")), (3, None)]
+    appended = tables.insert_select(spark, scratch)
+    assert sorted(r.product_id for r in appended.collect()) == [1]
