@@ -71,3 +71,18 @@ def test_stored_sale_prices_are_a_snapshot(spark, scratch):
     assert sorted(tuple(r) for r in stored.collect()) == before == [(1, Decimal("6.97")), (3, None)]
     appended = tables.insert_select(spark, scratch)
     assert sorted(r.product_id for r in appended.collect()) == [1]
+
+
+def test_defaults_fill_omitted_columns_and_keep_explicit_nulls(spark, scratch):
+    from tessera.plans import tables
+
+    schema = ("order_id bigint, customer_code string, employee_id int, order_date date, required_date date, "
+              "shipped_date date, delivered_date date, ship_via smallint, freight float, subtotal decimal(19,2), "
+              "delivery decimal(6,2), ship_city string, ship_country string, ship_postal_code string")
+    d = dt.date(2021, 5, 4)
+    # Made-up orders: one with a delivery fee, one without.
+    rows = [(1, "K1", 1, d, d, None, None, 1, 1.0, Decimal("10.00"), Decimal("4.50"), "c", "x", "1"),
+            (2, "K2", 1, d, d, None, None, 1, 1.0, Decimal("20.00"), None, "c", "x", "1")]
+    _write(spark, scratch, "order_headers", rows, schema)
+    got = {r.order_id: (r.delivery, r.date_defaulted) for r in tables.column_defaults(spark, scratch).collect()}
+    assert got == {1: (Decimal("0.00"), True), 2: (None, False)}
