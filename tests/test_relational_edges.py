@@ -86,3 +86,23 @@ def test_defaults_fill_omitted_columns_and_keep_explicit_nulls(spark, scratch):
     _write(spark, scratch, "order_headers", rows, schema)
     got = {r.order_id: (r.delivery, r.date_defaulted) for r in tables.column_defaults(spark, scratch).collect()}
     assert got == {1: (Decimal("0.00"), True), 2: (None, False)}
+
+
+def test_concat_is_null_when_a_part_is_null_and_right_join_keeps_all_orders(spark, scratch):
+    schema = ("customer_code string, company_name string, contact_name string, contact_title string, address string, "
+              "region string, postal_code string, country string, phone string, fax string, remarks string, city string")
+    # Made-up accounts and orders for the test.
+    accounts = [("K1", "A", " Ann ", "Owner", "a", None, "1", "Belmora", None, None, None, "c"),
+                ("K2", "B", None, "Owner", "a", None, "1", "Cestria", None, None, None, "c")]
+    _write(spark, scratch, "accounts", accounts, schema)
+    got = {r.customer_code: r.display for r in relational.fn_concat(spark, scratch).collect()}
+    assert got == {"K1": " Ann  Owner", "K2": None}
+    order_schema = ("order_id bigint, customer_code string, employee_id int, order_date date, required_date date, "
+                    "shipped_date date, delivered_date date, ship_via smallint, freight float, subtotal decimal(19,2), "
+                    "delivery decimal(6,2), ship_city string, ship_country string, ship_postal_code string")
+    d = dt.date(2022, 3, 1)
+    orders = [(i, code, 1, d, d, None, None, 1, 1.0, Decimal("1.00"), None, "c", "x", "1")
+              for i, code in enumerate(["K1", "K2", None, "K9"])]
+    _write(spark, scratch, "order_headers", orders, order_schema)
+    right = {r.order_id: (r.customer_code, r.company_name) for r in relational.join_right(spark, scratch).collect()}
+    assert right == {0: ("K1", "A"), 1: ("K2", None), 2: (None, None), 3: ("K9", None)}
