@@ -165,3 +165,14 @@ def test_hot_key_is_spread_over_tasks(spark):
         assert numbered.where("g = 'hot'").agg(F.max("n")).first()[0] == 3600
     assert sum(1 for v in spread.values() if v > 0) >= 4
     assert max(spread.values()) <= 3600 / 2
+
+
+def test_unpadded_and_padded_keys_parse_to_the_same_instant(spark):
+    import datetime as dt
+
+    from tessera.functions.timestamps import parse_unpadded
+
+    df = spark.createDataFrame([("2020-3-9T8:12Z",), ("2020-03-09T08:12Z",), ("2020-13-9T8:12Z",), ("2020-3-9",), (None,)], "c string")
+    got = [r.t for r in df.select(parse_unpadded(F.col("c")).alias("t")).collect()]
+    assert got == [dt.datetime(2020, 3, 9, 8, 12), dt.datetime(2020, 3, 9, 8, 12), None, None, None]
+    assert sorted(["2020-3-9T8:12Z", "2020-03-10T01:00Z"]) == ["2020-03-10T01:00Z", "2020-3-9T8:12Z"]
