@@ -106,3 +106,16 @@ def test_concat_is_null_when_a_part_is_null_and_right_join_keeps_all_orders(spar
     _write(spark, scratch, "order_headers", orders, order_schema)
     right = {r.order_id: (r.customer_code, r.company_name) for r in relational.join_right(spark, scratch).collect()}
     assert right == {0: ("K1", "A"), 1: ("K2", None), 2: (None, None), 3: ("K9", None)}
+
+
+def test_reorder_report_adds_small_integers_without_overflow(spark, scratch):
+    from tessera.plans import reports
+
+    rows = [
+        (1, "Big", 1, 1, "x", None, Decimal("1.00"), None, 30000, 30000, 32000, 0),
+        (2, "Low", 1, 1, "x", None, Decimal("1.00"), None, 1, 2, 10, 0),
+        (3, "Gone", 1, 1, "x", None, Decimal("1.00"), None, 0, 0, 10, 1),
+    ]
+    _write(spark, scratch, "products", rows, PRODUCT_SCHEMA)
+    got = sorted((r.product_id, r.shortfall) for r in reports.reorder_report(spark, scratch).collect())
+    assert got == [(2, 7)]
