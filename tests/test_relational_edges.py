@@ -119,3 +119,26 @@ def test_reorder_report_adds_small_integers_without_overflow(spark, scratch):
     _write(spark, scratch, "products", rows, PRODUCT_SCHEMA)
     got = sorted((r.product_id, r.shortfall) for r in reports.reorder_report(spark, scratch).collect())
     assert got == [(2, 7)]
+
+
+def test_late_files_need_more_than_thirty_days(spark, scratch):
+    from tessera.plans import reports
+
+    order_schema = ("order_id bigint, customer_code string, employee_id int, order_date date, required_date date, "
+                    "shipped_date date, delivered_date date, ship_via smallint, freight float, subtotal decimal(19,2), "
+                    "delivery decimal(6,2), ship_city string, ship_country string, ship_postal_code string")
+    d = dt.date(2023, 1, 1)
+    _write(spark, scratch, "order_headers",
+           [(1, "K", 1, d, d, None, None, 1, 1.0, Decimal("1.00"), None, "c", "x", "1")], order_schema)
+    line_schema = ("order_id bigint, product_id bigint, unit_price float, quantity int, discount float, "
+                   "source_file string, delivered_at timestamp")
+    # Made-up delivery files: 30 days, 31 days after the order, and one whose lines have no header.
+    lines = [
+        (1, 1, 1.0, 1, 0.0, "f30.csv", dt.datetime(2023, 1, 31, 23, 0)),
+        (1, 1, 1.0, 1, 0.0, "f31.csv", dt.datetime(2023, 2, 1, 0, 30)),
+        (1, 2, 1.0, 1, 0.0, "f31.csv", dt.datetime(2023, 2, 1, 0, 30)),
+        (9, 1, 1.0, 1, 0.0, "orphan.csv", dt.datetime(2024, 1, 1)),
+    ]
+    _write(spark, scratch, "order_lines", lines, line_schema)
+    got = [(r.source_file, r.rows, r.days_late) for r in reports.late_file_report(spark, scratch).collect()]
+    assert got == [("f31.csv", 2, 31)]
