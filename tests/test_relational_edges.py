@@ -142,3 +142,21 @@ def test_late_files_need_more_than_thirty_days(spark, scratch):
     _write(spark, scratch, "order_lines", lines, line_schema)
     got = [(r.source_file, r.rows, r.days_late) for r in reports.late_file_report(spark, scratch).collect()]
     assert got == [("f31.csv", 2, 31)]
+
+
+def test_shipping_performance_counts_late_and_skips_unshipped(spark, scratch):
+    from tessera.plans import reports
+
+    schema = ("order_id bigint, customer_code string, employee_id int, order_date date, required_date date, "
+              "shipped_date date, delivered_date date, ship_via smallint, freight float, subtotal decimal(19,2), "
+              "delivery decimal(6,2), ship_city string, ship_country string, ship_postal_code string")
+    day = dt.date
+    rows = [
+        (1, "K", 1, day(2020, 1, 1), day(2020, 1, 5), day(2020, 1, 6), None, 1, 1.0, Decimal("1"), None, "c", "x", "1"),
+        (2, "K", 1, day(2020, 1, 1), day(2020, 1, 5), day(2020, 1, 3), None, 1, 1.0, Decimal("1"), None, "c", "x", "1"),
+        (3, "K", 1, day(2020, 1, 1), day(2020, 1, 5), None, None, 1, 1.0, Decimal("1"), None, "c", "x", "1"),
+        (4, "K", 1, day(2021, 1, 1), day(2021, 1, 5), day(2020, 12, 30), None, 2, 1.0, Decimal("1"), None, "c", "x", "1"),
+    ]
+    _write(spark, scratch, "order_headers", rows, schema)
+    got = sorted(tuple(r) for r in reports.shipping_performance(spark, scratch).collect())
+    assert got == [(1, 2020, 2, 1, 3.5), (2, 2021, 1, 0, -2.0)]
