@@ -160,3 +160,17 @@ def test_shipping_performance_counts_late_and_skips_unshipped(spark, scratch):
     _write(spark, scratch, "order_headers", rows, schema)
     got = sorted(tuple(r) for r in reports.shipping_performance(spark, scratch).collect())
     assert got == [(1, 2020, 2, 1, 3.5), (2, 2021, 1, 0, -2.0)]
+
+
+def test_category_total_is_apart_from_the_null_category(spark, scratch):
+    from tessera.plans import reports
+
+    _write(spark, scratch, "products", [_product(1, "A", "1.00", "Mens"), _product(2, "B", "1.00", None)], PRODUCT_SCHEMA)
+    line_schema = ("order_id bigint, product_id bigint, unit_price float, quantity int, discount float, "
+                   "source_file string, delivered_at timestamp")
+    ts = dt.datetime(2024, 1, 1)
+    # Made-up lines: one per product, and one for a product the catalogue lacks.
+    _write(spark, scratch, "order_lines", [(1, 1, 2.0, 3, 0.5, "f", ts), (1, 2, 1.0, 4, 0.0, "f", ts),
+                                           (1, 9, 1.0, 5, 0.0, "f", ts)], line_schema)
+    got = sorted((r.category or "", r.is_total, r.units, r.revenue) for r in reports.category_sales(spark, scratch).collect())
+    assert got == [("", False, 4, 4.0), ("", True, 7, 7.0), ("Mens", False, 3, 3.0)]
