@@ -26,6 +26,12 @@ from tessera.session import read_table
 SHINGLE = 5
 HALVES = 10
 HASHES = 3
+# Members of a table entry that are also compared with the one before.
+EARLY = 8
+# Table entries of up to so many texts are compared in full if several groups remain in them.
+SMALL = 16
+# Larger ones are dealt with in so many new orders at a time.
+ORDERS = 4
 
 _rng = np.random.default_rng(1997)
 _XOR = _rng.integers(0, 2**63, 2 * HALVES * HASHES, dtype=np.uint64)
@@ -78,7 +84,7 @@ def _sets_by_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate links within runs of equal keys: each member with the run's first and with the one before.
+    """Candidate links within runs of equal keys: each member with the run's first, early ones also with the one before.
 
     A run may go on in the next partition, so the first members of a
     partition's first and last run are also given, with a null partner.
@@ -101,7 +107,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not opening:
             head[: begins[1] if len(begins) > 1 else len(head)] = last[1]
         inside = np.flatnonzero(~new)
-        before = inside[node[inside - 1] != head[inside]]
+        early = inside - begins[np.cumsum(new) - 1][inside] < EARLY
+        before = inside[early & (node[inside - 1] != head[inside])]
         a, b = np.concatenate([head[inside], node[before - 1]]), np.concatenate([node[inside], node[before]])
         if len(a):
             yield rows(np.concatenate([key[inside], key[before]]), a, b, np.zeros(len(a), dtype=bool))
@@ -139,9 +146,9 @@ def near_copies(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     id is kept only if no row of its group has an id.
 
     In a table entry shared by many texts, each text is compared with the
-    first and with its neighbour, not with all. Entries that still hold
-    several groups are dealt with again in another order, until a pass finds
-    no further link.
+    first, not with all. Where several groups remain in an entry, a small one is
+    then compared in full, and a large one is dealt with again in other orders,
+    until a pass finds no further link.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-copies")
@@ -152,7 +159,7 @@ def near_copies(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     table = nodes.select("set_id", F.explode("left").alias("l"), "right").select("set_id", "l", F.explode("right").alias("r"))
     entries = table.select(F.xxhash64("l", "r").alias("key"), "set_id", F.col("set_id").alias("node_order"))
 
-    links, groups, texts, turn = None, None, None, 0
+    links, groups, texts, rest, turn = None, None, None, None, 0
     while True:
         ordered = entries.repartitionByRange("key", "node_order").sortWithinPartitions("key", "node_order").select("key", "set_id")
         found = scratch.save(ordered.mapInArrow(_neighbours, "key long, a long, b long"))
@@ -166,6 +173,8 @@ def near_copies(docs: DataFrame, least_percent: int = 75) -> DataFrame:
             same = given.join(owners, "doc_id").select("set_id", "text")
             texts = scratch.save(same.mapInArrow(_sets_by_id, "set_id long, shingles binary").dropDuplicates(["set_id"]))
         pairs = shared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if rest is not None:
+            pairs = pairs.unionByName(rest).distinct()
         if groups is not None:
             of = groups.select(F.col("node").alias("a"), F.col("component").alias("ca")), groups.select(F.col("node").alias("b"), F.col("component").alias("cb"))
             pairs = pairs.join(of[0], "a", "left").join(of[1], "b", "left")
@@ -181,7 +190,14 @@ def near_copies(docs: DataFrame, least_percent: int = 75) -> DataFrame:
         turn += 1
         placed = members.join(groups, members.set_id == groups.node, "left").select("key", "set_id", F.coalesce("component", "set_id").alias("c"))
         mixed = placed.groupBy("key").agg(F.min("c").alias("c0"), F.max("c").alias("c1"), F.count(F.lit(1)).alias("n")).where("c0 <> c1 AND n > 3")
-        entries = placed.join(mixed.select("key"), "key").select("key", "set_id", F.xxhash64("set_id", F.lit(turn)).alias("node_order"))
+        open_entries = scratch.save(placed.join(mixed.select("key", "n"), "key"))
+        rest = None
+        if turn == 1:
+            few = open_entries.where(F.col("n") <= SMALL)
+            one, two = few.select("key", F.col("set_id").alias("a"), F.col("c").alias("ca")), few.select("key", F.col("set_id").alias("b"), F.col("c").alias("cb"))
+            rest = one.join(two, "key").where("a < b AND ca <> cb").select("a", "b").distinct()
+        many = open_entries.where(F.col("n") > SMALL).withColumn("turn", F.explode(F.sequence(F.lit(turn * ORDERS), F.lit(turn * ORDERS + ORDERS - 1))))
+        entries = many.select(F.xxhash64("key", "turn").alias("key"), "set_id", F.xxhash64("set_id", "turn").alias("node_order"))
 
     if groups is None:
         grouped = signed.withColumn("node", F.lit(None).cast("long"))
