@@ -52,7 +52,7 @@ def _fullest(sizes: list[int], left: dict[int, int], capacity: int) -> dict[int,
     return chosen
 
 
-def plan_packing(counts: dict[int, int], capacity: int, groups: int = 128) -> list[tuple[int, int, int, int, int]]:
+def plan_packing(counts: dict[int, int], capacity: int, groups: int = 512) -> list[tuple[int, int, int, int, int]]:
     """Runs (length, first piece, end piece, first sequence, offset) that place ``counts[length]`` pieces of each length."""
     placed: dict[int, int] = defaultdict(int)
     runs: list[tuple[int, int, int, int, int]] = []
