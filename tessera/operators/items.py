@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.strict_json import only_json
+
 KEYS = ["clientid", "created"]
 
 VALUE = T.StructType([T.StructField("S", T.StringType()), T.StructField("N", T.StringType())])
@@ -28,6 +30,9 @@ PUT_REQUEST = T.StructType(
 )
 # Numbers travel as text; they are compared as decimals of this type.
 NUMBER = "decimal(38,9)"
+FINE_NUMBER = "decimal(38,20)"
+# Products of two such values keep all decimal places.
+FACTOR = "decimal(18,9)"
 
 
 def parse_puts(puts: DataFrame, request_col: str = "request") -> DataFrame:
@@ -37,7 +42,7 @@ def parse_puts(puts: DataFrame, request_col: str = "request") -> DataFrame:
     false for text that is not a put request; ``valid`` is also false when
     either key's S text is missing.
     """
-    item = F.from_json(F.col(request_col), PUT_REQUEST, {"mode": "PERMISSIVE"})["PutRequest"]["Item"]
+    item = F.from_json(only_json(request_col), PUT_REQUEST, {"mode": "PERMISSIVE"})["PutRequest"]["Item"]
     parsed = puts.withColumn("_item", item)
     clientid = F.col("_item")["clientid"]["S"]
     created = F.col("_item")["created"]["S"]
@@ -138,9 +143,13 @@ def query_key(items: DataFrame, clientid: str) -> DataFrame:
 
 def filter_number(items: DataFrame, attribute: str, op: str, value) -> DataFrame:
     """Items whose ``attribute`` has an N value comparing ``op`` to ``value`` numerically."""
-    num = number_of(attribute)
-    lit = F.lit(Decimal(str(value))).cast(NUMBER)
-    cond = {"=": num == lit, ">": num > lit, ">=": num >= lit, "<": num < lit, "<=": num <= lit}[op]
+    text = F.col("attrs")[attribute]["N"]
+    near, exact = text.try_cast("double"), text.try_cast(FINE_NUMBER)
+    near_value, exact_value = F.lit(float(value)), F.lit(str(Decimal(str(value)))).try_cast(FINE_NUMBER)
+    # Doubles cover every size of number; decimals settle what doubles call equal.
+    order = F.when(near != near_value, F.signum(near - near_value)).otherwise(F.coalesce(F.signum(exact - exact_value), F.lit(0.0)))
+    order = F.when(near.isNotNull(), order)
+    cond = {"=": order == 0, ">": order > 0, ">=": order >= 0, "<": order < 0, "<=": order <= 0}[op]
     return items.where(cond).select(*KEYS, F.col("attrs")[attribute]["N"].alias(f"{attribute}_n"))
 
 
@@ -152,11 +161,12 @@ def category_totals(items: DataFrame) -> DataFrame:
     """
     qty, price = number_of("qty"), number_of("price")
     both = qty.isNotNull() & price.isNotNull()
+    fine = F.col("attrs")["qty"]["N"].try_cast(FACTOR) * F.col("attrs")["price"]["N"].try_cast(FACTOR)
     return (
         items.select(
             F.col("attrs")["category"]["S"].alias("category"),
             F.when(both, qty).alias("qty"),
-            F.when(both, qty * price).alias("value"),
+            F.when(both, F.coalesce(fine.cast(NUMBER), (qty * price).cast(NUMBER))).alias("value"),
         )
         .groupBy("category")
         .agg(

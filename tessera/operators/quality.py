@@ -115,10 +115,8 @@ def checked_append(
     Key and reference checks are joins on the key values, which adaptive
     execution splits when one value is very frequent.
     """
-    from tessera.operators.joins import broadcast_when_bounded
-
     batch_keys = new_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = broadcast_when_bounded(batch_keys.where(F.col("_copies") > 1).select(key, F.lit(True).alias("_repeated")))
+    repeated = batch_keys.where(F.col("_copies") > 1).select(key, F.lit(True).alias("_repeated"))
     existing = spark.read.parquet(table_path).select(key).distinct().withColumn("_existing", F.lit(True))
     checked = new_rows.join(repeated, key, "left").join(existing, key, "left")
     rules = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in required]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import quality as q
-from tessera.operators.joins import broadcast_when_bounded
 from tessera.session import read_table, work_dir
 
 REQUIRED = {
@@ -146,15 +145,11 @@ def classify_order_lines(
     checked once, and the copies are re-created at the end: the first copy
     keeps the row's own outcome and the others are repeats. Rows with many
     copies are re-created in chunks spread over tasks, so a group of copies
-    holding a large share of the table never lands in one task. The product
-    ids are a catalogue that does not grow; they are broadcast when their
-    count is within bounds.
+    holding a large share of the table never lands in one task.
     """
     groups = lines.select(*LINE_COLUMNS).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     known_orders = headers.select("order_id").distinct().withColumn("_order_known", F.lit(True))
-    known_products = broadcast_when_bounded(
-        products.select("product_id").distinct().withColumn("_product_known", F.lit(True))
-    )
+    known_products = products.select("product_id").distinct().withColumn("_product_known", F.lit(True))
     own = (
         F.when(F.col("quantity").isNull(), F.lit("null_quantity"))
         .when(F.col("quantity") <= 0, F.lit("bad_quantity"))

@@ -19,10 +19,12 @@ def staff_reporting_chain(spark: SparkSession, base: str) -> DataFrame:
     would repeat (broken). The last position of each walk is kept.
     """
     view = f"staff_{uuid.uuid4().hex[:8]}"
-    read_table(spark, base, "staff").select("employee_id", "reports_to").createOrReplaceTempView(view)
+    staff = read_table(spark, base, "staff").select("employee_id", "reports_to")
+    staff.createOrReplaceTempView(view)
+    levels = staff.count() + 1  # no chain is longer than the staff
     return spark.sql(
         f"""
-        WITH RECURSIVE walk (employee_id, cur, depth, chain) AS (
+        WITH RECURSIVE walk (employee_id, cur, depth, chain) MAX RECURSION LEVEL {levels} AS (
           SELECT employee_id, employee_id, 0, array(employee_id) FROM {view}
           UNION ALL
           SELECT w.employee_id, m.employee_id, w.depth + 1, array_append(w.chain, m.employee_id)

@@ -35,7 +35,7 @@ def load_order_lines_typed(spark: SparkSession, parts: str | list[str], out: str
     the typed table is returned.
     """
     text = read_csv_text(spark, parts)
-    typed, _ = type_by_name(text, ORDER_LINE_TARGET, ORDER_LINE_REQUIRED, timestamp_format=CSV_TIMESTAMP_FORMAT)
+    typed, _ = type_by_name(text, ORDER_LINE_TARGET, ORDER_LINE_REQUIRED, timestamp_format=CSV_TIMESTAMP_FORMAT, reject_bad_optional=False)
     write_outcomes(typed, out)
     return read_outcome(spark, out, LOADED)
 

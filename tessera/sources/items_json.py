@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.strict_json import only_json
 from tessera.operators.items import ATTRS, KEYS
 
 DOCUMENT = T.MapType(
@@ -38,7 +39,7 @@ def read_put_documents(
         spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(paths)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
-            F.from_json("value", DOCUMENT).alias("doc"),
+            F.from_json(only_json("value"), DOCUMENT).alias("doc"),
         )
         .withColumn("batch_id", F.regexp_extract("file_path", batch_pattern, 1).try_cast("bigint"))
     )

@@ -1,11 +1,10 @@
 """Streaming memory metrics: per-minute points, the percent-used gauge and its alarm.
 
-Samples arrive in receipt order, up to two hours after they were taken and
-with exact repeats. Repeats are dropped by streaming deduplication (a repeat
-arrives with the same receipt time, so the state for it can be released
-minutes later). Each batch then folds its samples per instance and minute
-into partial statistics; points are the fold of all partials, so a late
-sample still lands in its minute and the result equals the batch form.
+Samples arrive in any order, late and with exact repeats. No sample is
+dropped for its age, and no streaming state is kept. Each batch stores its
+distinct samples, and the points are computed over those of all batches, so
+repeats in different batches count once. The gauge is a maximum, which repeats
+don't change, so for the alarm each batch stores its points alone.
 """
 
 from __future__ import annotations
@@ -19,8 +18,6 @@ from tessera.session import work_dir
 from tessera.streaming.sources import BatchLog, run_until_drained, table_stream
 
 MAX_FILES_PER_BATCH = 100
-# Exact repeats share their receipt time; state for a sample is kept this long.
-REPEAT_HORIZON = "10 minutes"
 GAUGE_THRESHOLD = 90.0
 GAUGE_PERIODS = 3
 
@@ -40,38 +37,39 @@ def _samples(spark: SparkSession, base: str) -> DataFrame:
     return table_stream(spark, base, "host_samples", MAX_FILES_PER_BATCH)
 
 
-def fold_points(log: BatchLog, spark: SparkSession) -> DataFrame:
-    """Per-minute statistics folded from every batch's partials."""
-    return (
-        log.read(spark, POINT_PARTIAL)
-        .groupBy("instance_id", "minute")
-        .agg(
-            F.sum("samples").alias("samples"),
-            F.sum("total").alias("total"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-        )
-    )
+SAMPLE = T.StructType(
+    [
+        T.StructField("instance_id", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("total_kib", T.LongType()),
+        T.StructField("available_kib", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
 
 
-def stream_points(stream: DataFrame, work: str) -> BatchLog:
-    """Run the deduplicated sample stream into per-batch minute partials."""
-    log = BatchLog(f"{work}/points")
-    distinct = stream.withWatermark("received_at", REPEAT_HORIZON).dropDuplicates(
-        ["instance_id", "ts", "total_kib", "available_kib", "received_at"]
-    )
-    run_until_drained(
-        distinct.writeStream.foreachBatch(lambda batch, batch_id: log.write(series.minute_points(batch), batch_id)),
-        f"{work}/checkpoint",
-    )
+def _log_batches(stream: DataFrame, work: str, fold) -> BatchLog:
+    """Run the stream and store ``fold`` of each batch."""
+    log = BatchLog(f"{work}/batches")
+    run_until_drained(stream.writeStream.foreachBatch(lambda batch, batch_id: log.write(fold(batch), batch_id)), f"{work}/checkpoint")
     return log
 
 
+def stream_points(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
+    """Per-minute statistics of all distinct samples in the stream."""
+    log = _log_batches(stream, work, lambda batch: batch.select(SAMPLE.names).distinct())
+    return series.minute_points(log.read(spark, SAMPLE).select(SAMPLE.names).distinct())
+
+
+def stream_gauge(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
+    """Largest percent used per instance and minute."""
+    log = _log_batches(stream, work, series.minute_points)
+    return log.read(spark, POINT_PARTIAL).groupBy("instance_id", "minute").agg(F.max("max_value").alias("gauge"))
+
+
 def metric_series(spark: SparkSession, base: str) -> DataFrame:
     """One published memory-usage point per instance and minute."""
-    work = work_dir(spark, "metric_series")
-    log = stream_points(_samples(spark, base), work)
-    return series.publish_points(fold_points(log, spark))
+    return series.publish_points(stream_points(spark, _samples(spark, base), work_dir(spark, "metric_series")))
 
 
 METRIC_SERIES_SQL = """
@@ -95,8 +93,7 @@ def memory_usage_alarm(spark: SparkSession, base: str) -> DataFrame:
     threshold, and a minute without a point ends a run.
     """
     work = work_dir(spark, "memory_alarm")
-    log = stream_points(_samples(spark, base), work)
-    gauge = fold_points(log, spark).select("instance_id", "minute", F.col("max_value").alias("gauge"))
+    gauge = stream_gauge(spark, _samples(spark, base), work)
     gauge.write.mode("overwrite").parquet(f"{work}/gauge")
     alarms = series.runs_above(
         spark.read.parquet(f"{work}/gauge"), "instance_id", "minute", "gauge", GAUGE_THRESHOLD, 60, GAUGE_PERIODS

@@ -102,7 +102,7 @@ SAMPLE_SCHEMA = "instance_id string, ts timestamp, total_kib bigint, available_k
 
 def test_metric_points_stream_equals_batch_with_repeats_and_late_rows(spark, scratch):
     from tessera.operators import series
-    from tessera.streaming.metrics import fold_points, stream_points
+    from tessera.streaming.metrics import stream_points
 
     t0 = dt.datetime(2024, 3, 1, 10, 0, 5)
     minute = lambda m, s=0: t0 + dt.timedelta(minutes=m, seconds=s)
@@ -112,8 +112,8 @@ def test_metric_points_stream_equals_batch_with_repeats_and_late_rows(spark, scr
     src, work = os.path.join(scratch, "samples"), os.path.join(scratch, "work")
     for rows in (first, second):
         spark.createDataFrame(rows, SAMPLE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-        log = stream_points(spark.readStream.schema(SAMPLE_SCHEMA).parquet(src), work)
-    streamed = series.publish_points(fold_points(log, spark)).collect()
+        points = stream_points(spark, spark.readStream.schema(SAMPLE_SCHEMA).parquet(src), work)
+    streamed = series.publish_points(points).collect()
     batch = series.publish_points(series.minute_points(series.distinct_samples(spark.createDataFrame(first + second, SAMPLE_SCHEMA)))).collect()
     key = lambda rows: sorted(tuple(r) for r in rows)
     assert key(streamed) == key(batch)
