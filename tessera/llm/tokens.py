@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -57,11 +57,12 @@ class WordEncoder:
         Words of later positions come without the space before them. The first
         word of a text has none before it; here it comes with one as its mark.
         """
-        later = [w for w in words if w == w.strip() and w]
-        others = [w for w in words if w != w.strip() or not w]
+        later, others = [], []
+        for w in words:
+            (later if w and w == w.strip() else others).append(w)
         # Regular words are encoded in long rows. The bytes that each id stands for tell where words end.
         rows = self._encode(["".join(" " + w for w in later[i : i + 2000]) for i in range(0, len(later), 2000)])
-        ids = np.concatenate([self.ids[:0], *[np.array(x, dtype=np.uint32) for x in rows]])
+        ids = np.concatenate([self.ids[:0], *[np.array(x, dtype=np.uint32) for x in rows if x]])
         word_bytes = np.cumsum(np.fromiter((len(w.encode()) + 1 for w in later), dtype=np.int64, count=len(later)))
         ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), word_bytes) + 1
         single = self._encode([w[1:] if w[:1] == " " else " " + w for w in others])
@@ -81,10 +82,11 @@ class WordEncoder:
         for w in words:
             w[0] = " " + w[0]
         flat = list(chain.from_iterable(words))
-        missing = set(flat) - self.number.keys()
-        if missing:
-            self._learn(list(missing))
-        at = np.fromiter(map(self.number.__getitem__, flat), dtype=np.int64, count=len(flat))
+        at = np.fromiter(map(self.number.get, flat, repeat(-1)), dtype=np.int64, count=len(flat))
+        new = np.flatnonzero(at < 0).tolist()
+        if new:
+            self._learn(list({flat[i] for i in new}))
+            at[new] = [self.number[flat[i]] for i in new]
         first = np.cumsum([0] + [len(w) for w in words])
         sizes = self.starts[at + 1] - self.starts[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
