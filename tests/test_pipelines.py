@@ -55,8 +55,8 @@ def test_redact_to_parquet_masks_and_records(spark, scratch):
 
     # Made-up account rows with invented phone numbers and a postal code that must survive.
     _csv(os.path.join(scratch, "in", "a", "deep", "p.csv"),
-         'code,phone,postal,notes\nK1,(206) 555-0100,12345-678,"Call 555-1234, ext 12"\nK2,,A-123 45,""\n')
-    _csv(os.path.join(scratch, "in", "b", "q.csv"), "code,phone,postal,notes\nK3,88.60.15.31,00123,gateway 10.1.200.3\n")
+         'code,phone,postal,notes\nK1,(317) 555-0142,12345-678,"Call 555-1234, ext 12"\nK2,,A-123 45,""\n')
+    _csv(os.path.join(scratch, "in", "b", "q.csv"), "code,phone,postal,notes\nK3,55.01.72.46,00123,gateway 10.1.200.3\n")
     out = os.path.join(scratch, "out")
     rows = {r.code: r for r in redact_to_parquet(spark, [os.path.join(scratch, "in")], out).collect()}
     assert rows["K1"].phone == "******" and rows["K1"].postal == "12345-678" and rows["K1"].notes == "Call ******, ext 12"

@@ -78,11 +78,11 @@ def test_crlf_parts_and_missing_final_newline(spark, scratch):
     os.makedirs(folder)
     # Made-up order-line export split in two parts with Windows line ends.
     with open(os.path.join(folder, "lines.csv.1"), "w", newline="") as fh:
-        fh.write("OrderID,ProductID,Quantity\r\n10248,11,12\r\n10248,42,10")
+        fh.write("OrderID,ProductID,Quantity\r\n71,5,40\r\n71,6,30")
     with open(os.path.join(folder, "lines.csv.2"), "w", newline="") as fh:
-        fh.write("OrderID,ProductID,Quantity\r\n10249,14,9\r\n")
+        fh.write("OrderID,ProductID,Quantity\r\n72,8,20\r\n")
     rows = read_csv_text(spark, os.path.join(folder, "lines.csv.*")).collect()
-    assert sorted(tuple(r) for r in rows) == [("10248", "11", "12"), ("10248", "42", "10"), ("10249", "14", "9")]
+    assert sorted(tuple(r) for r in rows) == [("71", "5", "40"), ("71", "6", "30"), ("72", "8", "20")]
     assert read_csv_text(spark, os.path.join(folder, "lines.csv.*")).columns == ["OrderID", "ProductID", "Quantity"]
     whole = read_csv_text(spark, os.path.join(folder, "lines.csv.*"), multiline=True).collect()
     assert sorted(tuple(r) for r in whole) == sorted(tuple(r) for r in rows)
