@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -28,10 +28,6 @@ HALVES = 10
 HASHES = 3
 # Members of a table entry that are also compared with the one before.
 EARLY = 8
-# Table entries of up to so many texts are compared in full if several groups remain in them.
-SMALL = 16
-# Larger ones are dealt with in so many new orders at a time.
-ORDERS = 4
 
 _rng = np.random.default_rng(1997)
 _XOR = _rng.integers(0, 2**63, 2 * HALVES * HASHES, dtype=np.uint64)
@@ -119,6 +115,38 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(np.array(last[:1]), np.array(last[1:2]), np.array(last[1:2]), np.array([True]))
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set, with the size of the set."""
+    for batch in batches:
+        for node, group, held in zip(batch.column("set_id"), batch.column("c"), batch.column("shingles")):
+            own = np.frombuffer(held.as_buffer(), np.int64)
+            same = [pa.array(np.full(len(own), x, dtype=np.int64)) for x in (node.as_py(), group.as_py(), len(own))]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(own)], names=["set_id", "c", "n", "shingle"])
+
+
+def _pairs_between_groups(members: DataFrame, least_percent: int) -> DataFrame:
+    """Every pair of sets (set_id, c, shingles) of different groups ``c`` that can reach ``least_percent``: a, b.
+
+    The shingles of each set are ranked, rare ones first. The first shingle
+    that two similar sets share stands early in both, and what follows it
+    must be long enough for the rest of the overlap. Sets of one group with
+    the same shingle at the same rank are tested as one.
+    """
+    shingles = members.mapInArrow(_single_shingles, "set_id long, c long, n long, shingle long")
+    often = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.coalesce("times", F.lit(1)), "shingle"))
+    ranked = shingles.join(often, "shingle", "left").withColumn("rank", rank)
+    early = ranked.where(F.col("times").isNotNull() & (100 * (F.col("rank") - 1) <= (100 - least_percent) * F.col("n")))
+    early = early.select("shingle", "c", "n", "rank", "set_id")
+    spots = early.drop("set_id").distinct()
+    one, two = spots.toDF("shingle", "ca", "na", "ra"), spots.toDF("shingle", "cb", "nb", "rb")
+    most = F.least(F.col("na") - F.col("ra"), F.col("nb") - F.col("rb")) + 1
+    near = one.join(two, "shingle").where((F.col("ca") < F.col("cb")) & ((100 + least_percent) * most >= least_percent * (F.col("na") + F.col("nb"))))
+    pairs = near.join(early.toDF("shingle", "ca", "na", "ra", "a"), ["shingle", "ca", "na", "ra"])
+    pairs = pairs.join(early.toDF("shingle", "cb", "nb", "rb", "b"), ["shingle", "cb", "nb", "rb"])
+    return pairs.select("a", "b").distinct()
+
+
 def _confirm(least_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,64 +173,41 @@ def near_copies(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     ``kept`` is true for the row whose id names the group; a row with a null
     id is kept only if no row of its group has an id.
 
-    In a table entry shared by many texts, each text is compared with the
-    first, not with all. Where several groups remain in an entry, a small one is
-    then compared in full, and a large one is dealt with again in other orders,
-    until a pass finds no further link.
+    In a table entry shared by many texts, each text is first compared with
+    one or two others. Where an entry then still holds several groups, all
+    pairs between them that can be similar are compared, so none is missed.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "near-copies")
+    scratch = Scratch(docs.sparkSession, "near-copies")
     arrays = "doc_id long, n_shingles long, set_id long, left array<long>, right array<long>"
     given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = scratch.save(given.mapInArrow(_signatures, arrays))
     nodes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.first("left").alias("left"), F.first("right").alias("right"))
     table = nodes.select("set_id", F.explode("left").alias("l"), "right").select("set_id", "l", F.explode("right").alias("r"))
-    entries = table.select(F.xxhash64("l", "r").alias("key"), "set_id", F.col("set_id").alias("node_order"))
-
-    links, groups, texts, rest, turn = None, None, None, None, 0
-    while True:
-        ordered = entries.repartitionByRange("key", "node_order").sortWithinPartitions("key", "node_order").select("key", "set_id")
-        found = scratch.save(ordered.mapInArrow(_neighbours, "key long, a long, b long"))
-        ends = found.where("a IS NULL").select("key", "b").distinct()
-        across = ends.join(ends.groupBy("key").agg(F.min("b").alias("a")), "key").where("a <> b")
-        shared = found.where("a IS NOT NULL").unionByName(across)
-        if texts is None:
-            members = scratch.save(shared.select("key", F.col("a").alias("set_id")).unionAll(shared.select("key", F.col("b").alias("set_id"))).distinct())
-            wanted = members.select("set_id").distinct()
-            owners = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id")
-            same = given.join(owners, "doc_id").select("set_id", "text")
-            texts = scratch.save(same.mapInArrow(_sets_by_id, "set_id long, shingles binary").dropDuplicates(["set_id"]))
-        pairs = shared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if rest is not None:
-            pairs = pairs.unionByName(rest).distinct()
-        if groups is not None:
-            of = groups.select(F.col("node").alias("a"), F.col("component").alias("ca")), groups.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-            pairs = pairs.join(of[0], "a", "left").join(of[1], "b", "left")
-            pairs = pairs.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
+    entries = table.select(F.xxhash64("l", "r").alias("key"), "set_id")
+    found = scratch.save(entries.repartitionByRange("key", "set_id").sortWithinPartitions("key", "set_id").mapInArrow(_neighbours, "key long, a long, b long"))
+    ends = found.where("a IS NULL").select("key", "b").distinct()
+    across = ends.join(ends.groupBy("key").agg(F.min("b").alias("a")), "key").where("a <> b")
+    shared = found.where("a IS NOT NULL").unionByName(across)
+    members = scratch.save(shared.select("key", F.col("a").alias("set_id")).unionAll(shared.select("key", F.col("b").alias("set_id"))).distinct())
+    owners = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members.select("set_id").distinct(), "set_id")
+    same = given.join(owners, "doc_id").select("set_id", "text")
+    texts = scratch.save(same.mapInArrow(_sets_by_id, "set_id long, shingles binary").dropDuplicates(["set_id"]))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
         sides = pairs.join(texts.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
         sides = sides.join(texts.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-        new = scratch.save(sides.select("a", "b", "x", "y").mapInArrow(_confirm(least_percent), "a long, b long"))
-        scratch.drop(found)
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        groups = connected_components(links, scratch)
-        turn += 1
-        placed = members.join(groups, members.set_id == groups.node, "left").select("key", "set_id", F.coalesce("component", "set_id").alias("c"))
-        mixed = placed.groupBy("key").agg(F.min("c").alias("c0"), F.max("c").alias("c1"), F.count(F.lit(1)).alias("n")).where("c0 <> c1 AND n > 3")
-        open_entries = scratch.save(placed.join(mixed.select("key", "n"), "key"))
-        rest = None
-        if turn == 1:
-            few = open_entries.where(F.col("n") <= SMALL)
-            one, two = few.select("key", F.col("set_id").alias("a"), F.col("c").alias("ca")), few.select("key", F.col("set_id").alias("b"), F.col("c").alias("cb"))
-            rest = one.join(two, "key").where("a < b AND ca <> cb").select("a", "b").distinct()
-        many = open_entries.where(F.col("n") > SMALL).withColumn("turn", F.explode(F.sequence(F.lit(turn * ORDERS), F.lit(turn * ORDERS + ORDERS - 1))))
-        entries = many.select(F.xxhash64("key", "turn").alias("key"), "set_id", F.xxhash64("set_id", "turn").alias("node_order"))
-
-    if groups is None:
-        grouped = signed.withColumn("node", F.lit(None).cast("long"))
-    else:
-        grouped = signed.join(groups, signed.set_id == groups.node, "left").withColumn("node", F.coalesce("component", "set_id"))
+        return scratch.save(sides.select("a", "b", "x", "y").mapInArrow(_confirm(least_percent), "a long, b long"))
+
+    links = confirmed(shared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    groups = connected_components(links, scratch)
+    placed = members.join(groups, members.set_id == groups.node, "left").select("key", "set_id", F.coalesce("component", "set_id").alias("c"))
+    # Entries of up to three texts have been compared in full.
+    mixed = placed.groupBy("key").agg(F.min("c").alias("c0"), F.max("c").alias("c1"), F.count(F.lit(1)).alias("n")).where("c0 <> c1 AND n > 3")
+    unsettled = scratch.save(placed.join(mixed, "key", "left_semi").select("set_id", "c").distinct().join(texts, "set_id"))
+    more = confirmed(_pairs_between_groups(unsettled, least_percent))
+    groups = connected_components(links.unionByName(more), scratch)
+
+    grouped = signed.join(groups, signed.set_id == groups.node, "left").withColumn("node", F.coalesce("component", "set_id"))
     # Rows without words stay alone; so do sets that met no other one.
     rows = grouped.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("node", "set_id")).alias("node"))
     names = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("component_id"))
