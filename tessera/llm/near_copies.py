@@ -70,8 +70,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner = np.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets], dtype=np.int64)
         keys = _partial_keys(filled) if filled else np.zeros((0, 2 * HALVES), dtype=np.int64)
         ends = np.concatenate([[0], np.cumsum(sizes > 0)]).astype(np.int32) * HALVES
-        halves = [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(part).reshape(-1))) for part in (keys[:, :HALVES], keys[:, HALVES:])]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(owner), *halves], names=["doc_id", "n_shingles", "set_id", "left", "right"])
+        # Half the bits do for the second collection: they only tell apart texts that agree in the first.
+        halves = [pa.ListArray.from_arrays(pa.array(ends), pa.array(part.reshape(-1))) for part in (keys[:, :HALVES].copy(), keys[:, HALVES:].astype(np.int32))]
+        columns = [batch.column("doc_id"), batch.column("row"), pa.array(sizes), pa.array(owner), *halves]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "n_shingles", "set_id", "left", "right"])
 
 
 def _sets_by_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,39 +82,33 @@ def _sets_by_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate links within runs of equal keys: each member with the run's first, early ones also with the one before.
+    """Candidate links within table entries: each member with the entry's first, early ones also with the one before.
 
-    A run may go on in the next partition, so the first members of a
-    partition's first and last run are also given, with a null partner.
+    Rows come sorted by their partial key ``half`` of the first collection.
+    The table keys are made here, so one row is shuffled for ten tables. Only
+    the first and last ``half`` of a batch can go on in another one; the first
+    members of their entries are also given, with a null partner.
     """
-
-    def rows(key, a, b, end):
-        return pa.RecordBatch.from_arrays([pa.array(key), pa.array(a, mask=end), pa.array(b)], names=["key", "a", "b"])
-
-    last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        key, node = (batch.column(c).to_numpy() for c in ("key", "set_id"))
-        opening = last is None
-        if not opening:
-            key, node = np.concatenate([[last[0]], key]), np.concatenate([[last[2]], node])
+        half, node = (batch.column(c).to_numpy() for c in ("half", "set_id"))
+        other = batch.column("right").flatten().to_numpy().reshape(-1, HALVES)
+        key = mix(half.view(np.uint64)[:, None] + mix(other.astype(np.uint64) + np.arange(HALVES, dtype=np.uint64))).reshape(-1).view(np.int64)
+        node, edge = np.repeat(node, HALVES), np.repeat((half == half[0]) | (half == half[-1]), HALVES)
+        order = np.lexsort((node, key))
+        key, node, edge = key[order], node[order], edge[order]
         new = np.concatenate([[True], key[1:] != key[:-1]])
         begins = np.flatnonzero(new)
-        head = node[begins][np.cumsum(new) - 1]
-        if not opening:
-            head[: begins[1] if len(begins) > 1 else len(head)] = last[1]
+        start = begins[np.cumsum(new) - 1]
         inside = np.flatnonzero(~new)
-        early = inside - begins[np.cumsum(new) - 1][inside] < EARLY
-        before = inside[early & (node[inside - 1] != head[inside])]
-        a, b = np.concatenate([head[inside], node[before - 1]]), np.concatenate([node[inside], node[before]])
-        if len(a):
-            yield rows(np.concatenate([key[inside], key[before]]), a, b, np.zeros(len(a), dtype=bool))
-        if opening:
-            yield rows(key[:1], node[:1], node[:1], np.array([True]))
-        last = (key[-1], head[-1], node[-1])
-    if last is not None:
-        yield rows(np.array(last[:1]), np.array(last[1:2]), np.array(last[1:2]), np.array([True]))
+        head = node[start[inside]]
+        early = (inside - start[inside] < EARLY) & (node[inside - 1] != head)
+        before, ends = inside[early], begins[edge[begins]]
+        a = np.concatenate([head, node[before - 1], node[ends]])
+        partner = pa.array(a, mask=np.arange(len(a)) >= len(a) - len(ends))
+        at = np.concatenate([inside, before, ends])
+        yield pa.RecordBatch.from_arrays([pa.array(key[at]), partner, pa.array(node[at])], names=["key", "a", "b"])
 
 
 def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,20 +174,22 @@ def near_copies(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     pairs between them that can be similar are compared, so none is missed.
     """
     scratch = Scratch(docs.sparkSession, "near-copies")
-    arrays = "doc_id long, n_shingles long, set_id long, left array<long>, right array<long>"
+    arrays = "doc_id long, row long, n_shingles long, set_id long, left array<long>, right array<int>"
     given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Ids may repeat or be null, so a row is known by its id and text together.
+    given = given.withColumn("row", F.xxhash64("doc_id", "text"))
     signed = scratch.save(given.mapInArrow(_signatures, arrays))
     nodes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.first("left").alias("left"), F.first("right").alias("right"))
-    table = nodes.select("set_id", F.explode("left").alias("l"), "right").select("set_id", "l", F.explode("right").alias("r"))
-    entries = table.select(F.xxhash64("l", "r").alias("key"), "set_id")
-    found = scratch.save(entries.repartitionByRange("key", "set_id").sortWithinPartitions("key", "set_id").mapInArrow(_neighbours, "key long, a long, b long"))
+    table = nodes.select(F.explode("left").alias("half"), "set_id", "right")
+    found = scratch.save(table.repartitionByRange("half", "set_id").sortWithinPartitions("half").mapInArrow(_neighbours, "key long, a long, b long"))
     ends = found.where("a IS NULL").select("key", "b").distinct()
     across = ends.join(ends.groupBy("key").agg(F.min("b").alias("a")), "key").where("a <> b")
     shared = found.where("a IS NOT NULL").unionByName(across)
     members = scratch.save(shared.select("key", F.col("a").alias("set_id")).unionAll(shared.select("key", F.col("b").alias("set_id"))).distinct())
-    owners = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members.select("set_id").distinct(), "set_id")
-    same = given.join(owners, "doc_id").select("set_id", "text")
-    texts = scratch.save(same.mapInArrow(_sets_by_id, "set_id long, shingles binary").dropDuplicates(["set_id"]))
+    owners = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("row").alias("row")).join(members.select("set_id").distinct(), "set_id")
+    # Rows repeated in full meet in the join's partitions, so they are dropped without another shuffle.
+    same = given.select("row", "text").join(owners, "row").dropDuplicates(["row"]).select("set_id", "text")
+    texts = scratch.save(same.mapInArrow(_sets_by_id, "set_id long, shingles binary"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         sides = pairs.join(texts.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
