@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.scratch import Scratch
 from tessera.llm.text_arrays import portions
-from tessera.llm.tokens import WordEncoder, share_tokenizer
+from tessera.llm.tokens import share_tokenizer, word_encoder
 from tessera.session import read_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -129,7 +129,7 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: str | N
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         for batch in portions(batches):
             ids, offsets = encoder.encode(batch.column("text"))
             rows: list[tuple] = []

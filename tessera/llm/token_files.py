@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.scratch import Scratch
 from tessera.llm.text_arrays import portions
-from tessera.llm.tokens import WordEncoder, share_tokenizer
+from tessera.llm.tokens import share_tokenizer, word_encoder
 from tessera.session import read_table
 
 FIRST_RULE = 1 << 20
@@ -41,7 +41,7 @@ def compress(ids: np.ndarray, passes: int = 5, pairs: int = 4096, least: int = 6
     rules, spans = np.zeros((0, 2), dtype=np.uint32), np.zeros(0, dtype=np.uint32)
     for _ in range(passes):
         keys = symbols[:-1] << np.uint64(32) | symbols[1:]
-        slots = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+        slots = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
         often = np.flatnonzero(np.bincount(slots, minlength=1)[slots] >= least)
         found, counts = np.unique(keys[often], return_counts=True)
         top = np.argsort(-counts, kind="stable")[:pairs]
@@ -98,7 +98,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 0, tokenizer: st
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, block = WordEncoder(shared.value), 0
+        encoder, block = word_encoder(shared.value), 0
         for batch in portions(batches, most_bytes=4_000_000):
             ids, offsets = encoder.encode(batch.column("text"))
             ids = np.insert(ids, offsets[1:], end_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -99,3 +100,9 @@ class WordEncoder:
                 parts[i] = np.array(new, dtype=np.uint32)
             ids, offsets = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
         return ids, offsets
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The process's encoder: tasks that follow one another in a Python worker share the words it knows."""
+    return WordEncoder(definition)
