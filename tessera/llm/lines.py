@@ -2,19 +2,22 @@
 
 A line ends at a line break, full stop or comma, so a passage
 pasted into the middle of a paragraph is still made of whole lines.
-Three consecutive lines form a window. Of each window that occurs more than
+Three consecutive lines form a window, or more where lines are short. Of each window that occurs more than
 once in the corpus, the first occurrence stays and the lines that later ones
 cover are removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import read_table
 
 WINDOW = 3
+FEW = 8
 ENDS = (".", ",", "\n")
 # Stands behind each end of a line until the split; a text that has it itself is split by the pattern.
 MARK = "\x1e"
@@ -30,23 +33,56 @@ def _lines(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(MARK)), F.split(text, AFTER_END)).otherwise(F.split(marked, MARK))
 
 
+def _stretch(first: Column | int, number: Column | int) -> Column:
+    """``number`` lines of the array ``lines`` from ``first`` on, as trimmed text."""
+    return F.trim(F.array_join(F.slice("lines", first + 1, number), ""))
+
+
+def _window(text: Column, line: Column, size: Column) -> Column:
+    return F.struct(F.xxhash64(text).alias("hash"), line.cast("int").alias("line"), size.cast("int").alias("size"))
+
+
+def _size(text: Column) -> Column:
+    """How many lines a text has; all but the last one of a document have an end."""
+    return F.length(text) - F.length(F.translate(text, "".join(ENDS), "")) + F.when(text.rlike(r"[.,\n]\z"), 0).otherwise(1)
+
+
 def _windows(docs: DataFrame, least_chars: int) -> DataFrame:
-    """One row for each window of each document: hash, doc_id, mark of the text, number of its first line.
+    """One row for each window of each document: hash, doc_id, mark of the text, number of its first line, its size in lines.
 
-    Windows of fewer than ``least_chars`` characters are left out: short
-    phrases repeat by chance.
+    Shorter texts than ``least_chars`` repeat by chance. So where three lines
+    are shorter, a window takes in as many more as it needs: from each line
+    on those behind it, and up to each line those before it. This way all
+    lines of a repeated passage are in windows that lie inside the passage,
+    however short the lines are.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("mark"), _lines(F.col("text")).alias("lines"))
-    following = [F.slice("lines", i + 1, 2_000_000_000).alias(f"l{i}") for i in range(WINDOW)]
-    window = F.trim(F.concat(*[F.coalesce(F.col(f"l{i}"), F.lit("")) for i in range(WINDOW)]))
-    return (
-        rows.select("doc_id", "mark", F.size("lines").alias("n"), F.posexplode(F.arrays_zip(*following)).alias("line", "at"))
-        .where(F.col("line") <= F.greatest(F.col("n") - WINDOW, F.lit(0)))
-        .select("doc_id", "mark", "line", "at.*")
-        .select("doc_id", "mark", "line", window.alias("window"))
-        .where(F.length("window") >= least_chars)
-        .select(F.xxhash64("window").alias("hash"), "doc_id", "mark", "line")
-    )
+    forwards = rf"(?s)^.{{{least_chars},}}?(?:(?<=[.,\n])|\z)"
+    backwards = rf"(?s)^(?:.*[.,\n])?( *+.{{{least_chars},}})\z"
+
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use(value)``, with the value worked out a single time."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def from_line(i: Column) -> Column:
+        # Few lines are nearly always enough, and quicker to join.
+        text = once(_stretch(i, FEW), lambda t: F.when(F.length(t) > least_chars, t).otherwise(_stretch(i, least_chars)))
+        longer = once(F.regexp_extract(text, forwards, 0), lambda t: F.when(t != "", _window(t, i, _size(t))))
+        found = once(_stretch(i, WINDOW), lambda t: F.when(F.length(t) >= least_chars, _window(t, i, F.lit(WINDOW))).otherwise(longer))
+        return F.when(i <= F.greatest(F.size("lines") - WINDOW, F.lit(0)), found)
+
+    def up_to_line(i: Column) -> Column:
+        def before(number: int) -> Column:
+            begin = F.greatest(i + 1 - number, F.lit(0))
+            return F.trim(F.regexp_extract(F.array_join(F.slice("lines", begin + 1, i + 1 - begin), ""), backwards, 1))
+
+        text = once(before(FEW), lambda t: F.when(t != "", t).otherwise(before(least_chars)))
+        # One that is too short without its last line is also the window from its first line on.
+        longer = once(text, lambda t: F.when(F.length(t) - F.length(F.get("lines", i)) >= least_chars, _window(t, i + 1 - _size(t), _size(t))))
+        return F.when((i >= WINDOW) & (F.get("lines", i) != "") & (F.length(_stretch(F.greatest(i + 1 - WINDOW, F.lit(0)), WINDOW)) < least_chars), longer)
+
+    each = F.transform("lines", lambda _, i: F.array(from_line(i), up_to_line(i)))
+    return rows.select("doc_id", "mark", F.explode(F.array_compact(F.flatten(each))).alias("w")).select("w.hash", "doc_id", "mark", "w.line", "w.size")
 
 
 def repeated_lines(docs: DataFrame, least_chars: int = 60) -> DataFrame:
@@ -61,10 +97,11 @@ def repeated_lines(docs: DataFrame, least_chars: int = 60) -> DataFrame:
     # Counting needs the hash alone, and is summed up before the shuffle, so a
     # window found in a third of all documents is one row from each task.
     again = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    found = windows.join(again, "hash").select("hash", F.struct("doc_id", "mark", "line").alias("at"))
+    found = windows.join(again, "hash").select("hash", F.struct("doc_id", "mark", "line", "size").alias("at"))
     first = found.groupBy("hash").agg(F.min("at").alias("first"))
     later = found.join(first, "hash").where("at <> first").select("at.*")
-    return later.groupBy("doc_id", "mark").agg(F.collect_set("line").alias("cut_starts"))
+    covered = F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("size") - 1)))
+    return later.groupBy("doc_id", "mark").agg(F.array_distinct(covered).alias("cut_lines"))
 
 
 def remove_repeated_lines(docs: DataFrame, least_chars: int = 60) -> DataFrame:
@@ -75,10 +112,10 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = 60) -> DataFrame:
     cuts = repeated_lines(docs, least_chars).alias("r")
     same = F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.xxhash64("d.text") == F.col("r.mark"))
     others = [c for c in docs.columns if c not in ("text", "lines_removed")]
-    joined = docs.alias("d").join(cuts, same, "left").select(*[F.col(f"d.`{c}`") for c in others], "d.text", "r.cut_starts")
-    covered = F.array_distinct(F.flatten(F.transform("cut_starts", lambda i: F.sequence(i, i + WINDOW - 1))))
-    split = joined.withColumns({"cut_lines": covered, "all_lines": F.when(F.col("cut_starts").isNotNull(), _lines(F.col("text")))})
-    left = split.withColumn("lines_left", F.filter("all_lines", lambda _, i: ~F.array_contains("cut_lines", i)))
+    joined = docs.alias("d").join(cuts, same, "left").select(*[F.col(f"d.`{c}`") for c in others], "d.text", "r.cut_lines")
+    split = joined.withColumn("all_lines", F.when(F.col("cut_lines").isNotNull(), _lines(F.col("text"))))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), "cut_lines")
+    left = split.withColumn("lines_left", F.when(F.col("all_lines").isNotNull(), F.transform(stay, lambda i: F.get("all_lines", i))))
     cleaned = {"text": F.coalesce(F.array_join("lines_left", ""), F.col("text"))}
     return left.select(
         *[cleaned.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns if c != "lines_removed"],
