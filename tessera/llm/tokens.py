@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 from itertools import chain, repeat
@@ -28,8 +29,9 @@ class WordEncoder:
 
     A byte-level BPE never merges across the border between a word and the
     space behind it, so the ids of a text are those of its words in a row.
-    This doesn't hold where a space stands beside other white space; such
-    texts are encoded as a whole. At most ``remembered`` words are held.
+    This doesn't hold where a space stands beside other white space, nor for
+    texts that contain an added token such as ``<|endoftext|>``; these are
+    encoded as a whole. At most ``remembered`` words are held.
     """
 
     def __init__(self, definition: str, remembered: int = 700_000):
@@ -37,7 +39,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.for_words = Tokenizer.from_str(json.dumps(json.loads(definition) | {"added_tokens": []}))
         self.remembered = remembered
         pieces = self.tokenizer.get_vocab(with_added_tokens=False)
         self.bytes_of = np.zeros(max(pieces.values()) + 1, dtype=np.int64)
@@ -49,8 +52,8 @@ class WordEncoder:
         self.starts, self.ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.uint32)
         self.whole = np.zeros(0, dtype=bool)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.for_words.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of new words.
@@ -93,11 +96,12 @@ class WordEncoder:
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], sizes)]
         offsets = ends[first]
-        odd = np.flatnonzero(np.add.reduceat(self.whole[at], first[:-1]) > 0) if len(texts) else []
+        marked = np.array([any(token in t for token in self.added) for t in texts], dtype=bool)
+        odd = np.flatnonzero((np.add.reduceat(self.whole[at], first[:-1]) > 0) | marked) if len(texts) else []
         if len(odd):
             parts = np.split(ids, offsets[1:-1])
-            for i, new in zip(odd, self._encode([texts[i] for i in odd])):
-                parts[i] = np.array(new, dtype=np.uint32)
+            for i, new in zip(odd, self.tokenizer.encode_batch_fast([texts[i] for i in odd], add_special_tokens=False)):
+                parts[i] = np.array(new.ids, dtype=np.uint32)
             ids, offsets = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
         return ids, offsets
 
