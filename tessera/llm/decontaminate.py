@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.near_copies import row_key
 from tessera.llm.scratch import Scratch
 from tessera.llm.text_arrays import ngram_hashes, portions, text_bytes, word_hashes
 from tessera.session import read_table
@@ -172,9 +173,9 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, least_score: float = 0.5
 
 
 def without_benchmark_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all columns, that hold no copy of an item; rows with a null id stay."""
-    found = benchmark_copies(docs, items).select("doc_id").where("doc_id IS NOT NULL").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs``, with all columns, that hold no copy of an item, whatever their ids."""
+    found = benchmark_copies(docs.select(row_key(docs).alias("doc_id"), "text"), items).select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(found, row_key(docs) == F.col("copy"), "left_anti")
 
 
 def document_benchmark_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -160,25 +160,34 @@ def _confirm(least_percent: int):
     return run
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Tells rows apart by id and text together, as ids may repeat or be null."""
+    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
+
+
 def near_copies(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     """Group documents whose shingle sets overlap by ``least_percent``: doc_id, n_shingles, component_id, kept.
 
     One row is returned for each row of ``docs``. ``component_id`` is the
     smallest doc_id that links reach. Texts with equal sets are one node of
     the graph, however many there are. Null and empty texts link with nothing.
-    ``kept`` is true for the row whose id names the group; a row with a null
-    id is kept only if no row of its group has an id.
+    ``kept`` is true for exactly one row of each group, one whose id names the
+    group; a row with a null id is kept only if no row of its group has an id.
 
     In a table entry shared by many texts, each text is first compared with
     one or two others. Where an entry then still holds several groups, all
     pairs between them that can be similar are compared, so none is missed.
     """
+    return _grouped(docs, least_percent).drop("row")
+
+
+def _grouped(docs: DataFrame, least_percent: int = 75) -> DataFrame:
+    """The result of ``near_copies`` with each row's ``row_key`` as ``row``."""
     scratch = Scratch(docs.sparkSession, "near-copies")
     arrays = "doc_id long, row long, n_shingles long, set_id long, left array<long>, right array<int>"
-    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    # Ids may repeat or be null, so a row is known by its id and text together.
-    given = given.withColumn("row", F.xxhash64("doc_id", "text"))
-    signed = scratch.save(given.mapInArrow(_signatures, arrays))
+    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_key(docs).alias("row"))
+    # Rows may repeat in full, so each also gets a number of its own.
+    signed = scratch.save(given.mapInArrow(_signatures, arrays).withColumn("number", F.monotonically_increasing_id()))
     nodes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.first("left").alias("left"), F.first("right").alias("right"))
     table = nodes.select(F.explode("left").alias("half"), "set_id", "right")
     found = scratch.save(table.repartitionByRange("half", "set_id").sortWithinPartitions("half").mapInArrow(_neighbours, "key long, a long, b long"))
@@ -207,16 +216,22 @@ def near_copies(docs: DataFrame, least_percent: int = 75) -> DataFrame:
 
     grouped = signed.join(groups, signed.set_id == groups.node, "left").withColumn("node", F.coalesce("component", "set_id"))
     # Rows without words stay alone; so do sets that met no other one.
-    rows = grouped.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("node", "set_id")).alias("node"))
-    names = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("component_id"))
-    named = rows.join(names, "node", "left").withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-    return named.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    rows = grouped.select("doc_id", "row", "number", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("node", "set_id")).alias("node"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "number")).alias("first")
+    named = rows.join(rows.where("node IS NOT NULL").groupBy("node").agg(first), "node", "left")
+    alone = F.col("node").isNull()
+    component = F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return named.select("row", "doc_id", "n_shingles", component.alias("component_id"), (alone | (F.col("number") == F.col("first.number"))).alias("kept"))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stand for their group, with all columns; rows with a null id stay."""
-    gone = near_copies(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, with all columns; rows without words all stay."""
+    rows = _grouped(docs).groupBy("row").agg(F.max("kept").alias("stays"), F.min("kept").alias("whole"))
+    # Of rows equal in id and text, one at most is kept, and it doesn't matter which.
+    partly = Scratch(docs.sparkSession, "rows-to-drop").save(rows.where("NOT whole").select("row", "stays"))
+    keyed = docs.select(row_key(docs).alias("row"), F.struct("*").alias("all"))
+    single = keyed.join(partly.where("stays"), "row", "left_semi").dropDuplicates(["row"])
+    return keyed.join(partly, "row", "left_anti").unionAll(single).select("all.*")
 
 
 def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
