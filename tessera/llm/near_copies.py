@@ -4,9 +4,10 @@ Two documents are linked when their sets of five-word shingles overlap by at
 least 75 percent (shared shingles over all shingles of both). Candidates come
 from hash tables. Each document has two small collections of partial keys,
 and every pair of one key from either collection is the key of one table. So
-10 + 10 partial keys of three MinHashes each give 100 tables of six; separate
-tables would need ten times the MinHashes. Every candidate link is then
-confirmed on the full sets.
+14 + 14 partial keys of three MinHashes each give 196 tables of six; separate
+tables would need 14 times the MinHashes. A pair that overlaps by exactly 75
+percent shares no table entry in one of 1,070 cases, a closer one more rarely.
+Every candidate link is then confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tessera.llm.text_arrays import mix, ngram_hashes, portions, text_bytes, wor
 from tessera.session import read_table
 
 SHINGLE = 5
-HALVES = 10
+HALVES = 14
 HASHES = 3
 # Members of a table entry that are also compared with the one before.
 EARLY = 8
@@ -85,7 +86,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate links within table entries: each member with the entry's first, early ones also with the one before.
 
     Rows come sorted by their partial key ``half`` of the first collection.
-    The table keys are made here, so one row is shuffled for ten tables. Only
+    The table keys are made here, so one row is shuffled for ``HALVES`` tables. Only
     the first and last ``half`` of a batch can go on in another one; the first
     members of their entries are also given, with a null partner.
     """
