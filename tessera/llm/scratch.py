@@ -22,6 +22,14 @@ class Scratch:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a small file, and have every executor fetch a copy that ``SparkFiles.get(name)`` finds."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        out = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(path)
+        out.write(bytearray(content))
+        out.close()
+        self.spark.sparkContext.addFile(f"{self.path}/{name}")
+
     def drop(self, *tables: DataFrame) -> None:
         """Delete saved tables of this run that nothing reads any more."""
         for df in tables:
