@@ -141,16 +141,21 @@ def query_key(items: DataFrame, clientid: str) -> DataFrame:
     return filter_key(items, clientid).orderBy("created")
 
 
+# Digits with an optional sign, fraction and exponent. Casts alone also take words such as NaN and suffixes such as 12d.
+NUMBER_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def filter_number(items: DataFrame, attribute: str, op: str, value) -> DataFrame:
     """Items whose ``attribute`` has an N value comparing ``op`` to ``value`` numerically."""
-    text = F.col("attrs")[attribute]["N"]
+    written = F.col("attrs")[attribute]["N"]
+    text = F.when(written.rlike(NUMBER_TEXT), written)
     near, exact = text.try_cast("double"), text.try_cast(FINE_NUMBER)
     near_value, exact_value = F.lit(float(value)), F.lit(str(Decimal(str(value)))).try_cast(FINE_NUMBER)
     # Doubles cover every size of number; decimals settle what doubles call equal.
     order = F.when(near != near_value, F.signum(near - near_value)).otherwise(F.coalesce(F.signum(exact - exact_value), F.lit(0.0)))
     order = F.when(near.isNotNull(), order)
     cond = {"=": order == 0, ">": order > 0, ">=": order >= 0, "<": order < 0, "<=": order <= 0}[op]
-    return items.where(cond).select(*KEYS, F.col("attrs")[attribute]["N"].alias(f"{attribute}_n"))
+    return items.where(cond).select(*KEYS, written.alias(f"{attribute}_n"))
 
 
 def category_totals(items: DataFrame) -> DataFrame:

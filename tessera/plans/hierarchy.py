@@ -2,45 +2,41 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.session import read_table
+from tessera.session import checkpointed, read_table
 
 
 def staff_reporting_chain(spark: SparkSession, base: str) -> DataFrame:
     """For every employee: depth, top manager, chain of ids up to the top, and whether it broke.
 
-    A recursive query walks the reports-to links one level per iteration;
-    each employee keeps its own chain, and a step back onto an id already in
-    the chain is not taken. The walk ends at an employee with no manager
-    (depth complete) or at a reference to an employee who does not exist or
-    would repeat (broken). The last position of each walk is kept.
+    Each employee starts with a chain of one. In every pass a chain is
+    extended by that of the manager it leads to, so its length doubles and a
+    deep hierarchy takes few joins. A chain ends at an employee with no
+    manager, or is broken where a manager doesn't exist or would repeat.
     """
-    view = f"staff_{uuid.uuid4().hex[:8]}"
-    staff = read_table(spark, base, "staff").select("employee_id", "reports_to")
-    staff.createOrReplaceTempView(view)
-    levels = staff.count() + 1  # no chain is longer than the staff
-    return spark.sql(
-        f"""
-        WITH RECURSIVE walk (employee_id, cur, depth, chain) MAX RECURSION LEVEL {levels} AS (
-          SELECT employee_id, employee_id, 0, array(employee_id) FROM {view}
-          UNION ALL
-          SELECT w.employee_id, m.employee_id, w.depth + 1, array_append(w.chain, m.employee_id)
-          FROM walk w
-          JOIN {view} s ON s.employee_id = w.cur
-          JOIN {view} m ON m.employee_id = s.reports_to
-          WHERE NOT array_contains(w.chain, m.employee_id)
-        ),
-        last AS (
-          SELECT employee_id, max_by(struct(cur, depth, chain), depth) AS w FROM walk GROUP BY employee_id
+    staff = read_table(spark, base, "staff", ["employee_id", "reports_to"])
+    known = staff.select(F.col("employee_id").alias("next")).distinct()
+    named = staff.withColumn("next", F.col("reports_to")).join(known.withColumn("exists", F.lit(True)), "next", "left")
+    chains = checkpointed(
+        named.select(
+            "employee_id", F.array("employee_id").alias("chain"), F.when(F.col("exists"), F.col("next")).alias("next"),
+            (F.col("reports_to").isNotNull() & F.col("exists").isNull()).alias("broken"),
         )
-        SELECT l.employee_id, CAST(l.w.depth AS INT) AS depth, l.w.cur AS top_id, l.w.chain AS chain,
-               s.reports_to IS NOT NULL AS broken
-        FROM last l JOIN {view} s ON s.employee_id = l.w.cur
-        """
     )
+    while not chains.where("next IS NOT NULL").isEmpty():
+        onward = chains.select(F.col("employee_id").alias("next"), F.struct("chain", "next", "broken").alias("more"))
+        joined = chains.join(onward, "next", "left").withColumn("both", F.concat("chain", F.coalesce("more.chain", F.array().cast("array<int>"))))
+        # Once an id repeats, all that follow have been visited too.
+        repeats = F.size(F.array_distinct("both")) < F.size("both")
+        chains = checkpointed(
+            joined.select(
+                "employee_id", F.array_distinct("both").alias("chain"), F.when(~repeats, F.col("more.next")).alias("next"),
+                (repeats | F.coalesce("more.broken", "broken")).alias("broken"),
+            )
+        )
+    return chains.select("employee_id", (F.size("chain") - 1).alias("depth"), F.element_at("chain", -1).alias("top_id"), "chain", "broken")
 
 
 STAFF_REPORTING_CHAIN_SQL = """

@@ -10,7 +10,7 @@ from collections import Counter
 
 TABLES = [
     "products", "staff", "accounts", "order_headers", "order_lines", "flights",
-    "product_reviews", "item_puts", "stream_records", "host_samples",
+    "product_reviews", "item_puts", "stream_records", "host_samples", "review_exports",
 ]
 
 

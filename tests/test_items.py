@@ -82,6 +82,15 @@ def test_numbers_compare_as_numbers_and_text_never_matches(spark):
     assert float(totals["Hat"].value_total) == 4 * 2.25 + 1 * 3
 
 
+def test_only_numbers_count_as_numbers(spark):
+    # Made-up sizes: all but the first four are text that a cast alone would take for a number.
+    sizes = ["12", "12.0", "+1.2e1", "1e400", "12d", "12f", "NaN", "Infinity", "twelve", ""]
+    rows = [(size, "t", {"size": (None, size)}) for size in sizes]
+    items = spark.createDataFrame(rows, f"clientid string, created string, attrs {it.ATTRS.simpleString()}")
+    assert {r.size_n for r in it.filter_number(items, "size", "=", 12).collect()} == {"12", "12.0", "+1.2e1"}
+    assert {r.size_n for r in it.filter_number(items, "size", ">", 12).collect()} == {"1e400"}
+
+
 def test_scan_flat_and_project(spark):
     items = it.item_table(_puts(spark))
     flat = it.scan_flat(items).where("clientid = 'b@x'").collect()

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from sql_compare import assert_same_rows
-from tessera.plans import checks, hierarchy, metrics, relational, reports, reviews, store, tables
+from tessera.plans import baskets, checks, hierarchy, metrics, relational, reports, reviews, store, tables
 from tessera.streaming import records
 
 CASES = {
@@ -52,6 +52,9 @@ CASES = {
     "order_date_anomalies": (reports.order_date_anomalies, reports.ORDER_DATE_ANOMALIES_SQL),
     "temp_view_sql": (reports.temp_view_sql, reports.TEMP_VIEW_SQL_SQL),
     "review_product_summary": (reports.review_product_summary, reports.REVIEW_PRODUCT_SUMMARY_SQL),
+    "review_duplicate_files": (reviews.review_duplicate_files, reviews.REVIEW_DUPLICATE_FILES_SQL),
+    "review_distinctive_words": (reviews.review_distinctive_words, reviews.REVIEW_DISTINCTIVE_WORDS_SQL),
+    "products_bought_together": (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "kv_project": (store.kv_project, store.KV_PROJECT_SQL),
     "load_store_items": (store.load_store_items, store.LOAD_STORE_ITEMS_SQL),
     "kv_filter_string": (store.kv_filter_string, store.KV_FILTER_STRING_SQL),
