@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.llm.decontaminate import without_benchmark_copies
-from tessera.llm.lines import remove_repeated_lines
+from tessera.llm.lines import without_repeated_lines
 from tessera.llm.near_copies import without_near_copies
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import fit_grades, keep_high_grades, ratings_from_labels
@@ -28,9 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages that an earlier document has; a document that loses all its text goes."""
-    cleaned = remove_repeated_lines(docs)
-    emptied = (F.col("lines_removed") > 0) & (F.trim("text") == "")
-    return cleaned.where(~F.coalesce(emptied, F.lit(False))).select(docs.columns)
+    return without_repeated_lines(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
