@@ -6,8 +6,8 @@ smallest stretches that both write in whole tokens. An A and a B token are
 linked wherever their bytes overlap.
 
 The work is done on Arrow columns. Neither tokenizer joins a word with the one
-behind the next space, so the distinct words of a few megabytes are encoded
-once. Flattened id lists with their parent indices and running sums of token
+behind the next space, so each distinct word is encoded once and then
+remembered. Flattened id lists with their parent indices and running sums of token
 lengths give the byte at which each token ends. A full outer join of both
 sides' ends then has one row for each stretch between two ends, and as two
 tokens share at most one stretch, its rows are the links.
@@ -19,6 +19,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from tessera.llm.text_arrays import portions
 from tessera.llm.tokens import default_tokenizer, share_tokenizer
 from tessera.session import read_table
 
-PORTION = 8_000_000
+PORTION = 4_000_000
 ALIGNED = (
     "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
     "groups_sha256 string, rare array<struct<pair:long,links:long>>"
@@ -72,11 +73,6 @@ class TwoTokenizers:
         return pa.array([x.ids for x in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)], kind), pa.array(self.b.encode(words, num_threads=1), kind)
 
 
-@lru_cache(maxsize=1)
-def two_tokenizers(definition: str, model: bytes) -> TwoTokenizers:
-    return TwoTokenizers(definition, model)
-
-
 def _lists(sizes: np.ndarray, values: pa.Array) -> pa.Array:
     """Values in a row as lists of these sizes."""
     return pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int64()), values)
@@ -98,10 +94,81 @@ def _tokens(ids: pa.Array, token_bytes: pa.Array, written: pa.Array) -> tuple[pa
     return pa.table({"word": word, "end": ends, "id": flat}), pc.equal(joined, written).to_numpy(zero_copy_only=False)
 
 
+class AlignedWords(NamedTuple):
+    """What both tokenizers make of some words, one entry for each word but for ``pair``, which has one for each link."""
+
+    even: np.ndarray  # whether both write the word byte by byte
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    links: np.ndarray
+    pair: np.ndarray  # A's id in the upper half, B's in the lower
+    groups: pa.Array
+
+    def take(self, at: np.ndarray) -> AlignedWords:
+        begin = np.concatenate([[0], np.cumsum(self.links)])[at]
+        sizes = self.links[at]
+        until = np.concatenate([[0], np.cumsum(sizes)])
+        pair = self.pair[np.arange(until[-1]) + np.repeat(begin - until[:-1], sizes)]
+        return AlignedWords(self.even[at], self.n_a[at], self.n_b[at], self.n_groups[at], sizes, pair, self.groups.take(pa.array(at)))
+
+    def extended(self, more: AlignedWords) -> AlignedWords:
+        return AlignedWords(*(np.concatenate(x) for x in zip(self[:-1], more[:-1])), pa.concat_arrays([self.groups, more.groups]))
+
+
+def align_words(words: list[str], both: TwoTokenizers) -> AlignedWords:
+    n = len(words)
+    written = pa.array([b" " + w.encode() for w in words], pa.large_binary())
+    ids_a, ids_b = both.encode(words)
+    (a, even_a), (b, even_b) = _tokens(ids_a, both.a_bytes, written), _tokens(ids_b, both.b_bytes, written)
+    even = even_a & even_b
+    a, b = (t.filter(pa.array(even[t["word"].to_numpy()])) for t in (a, b))
+    ends = a.join(b, ["word", "end"], join_type="full outer", right_suffix="_b", use_threads=False).sort_by([("word", "ascending"), ("end", "ascending")]).combine_chunks()
+    in_a, in_b = (ends[c].is_valid().to_numpy() for c in ("id", "id_b"))
+    of = ends["word"].to_numpy()
+    # A stretch that ends inside a token belongs to the token that ends next.
+    first, second = (pc.fill_null_backward(ends[c]).to_numpy() for c in ("id", "id_b"))
+    n_a, n_b, n_groups, links = (np.bincount(of[x], minlength=n).astype(np.int32) for x in (in_a, in_b, in_a & in_b, slice(None)))
+    sides = []
+    for ids, inside, other in ((a["id"], in_a, in_b), (b["id"], in_b, in_a)):
+        closed = np.flatnonzero(other[inside]) + 1
+        sides.append(_joined(np.diff(closed, prepend=0), ids.combine_chunks().cast(pa.large_string()), ","))
+    groups = pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string()))
+    return AlignedWords(even, n_a, n_b, n_groups, links, first << 32 | second, _joined(n_groups, groups, ";"))
+
+
+class WordMemory:
+    """Aligns words and remembers them for the texts that follow, up to ``most_chars`` characters in all."""
+
+    def __init__(self, both: TwoTokenizers, most_chars: int = 7_000_000):
+        self.both, self.most_chars = both, most_chars
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.chars, self.known = 0, align_words([], self.both)
+
+    def look_up(self, words: list[str]) -> AlignedWords:
+        if self.chars > self.most_chars:
+            self._forget()
+        new = [w for w in dict.fromkeys(words) if w not in self.number]
+        if new:
+            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+            self.chars += sum(map(len, new))
+            self.known = self.known.extended(align_words(new, self.both))
+        return self.known.take(np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words)))
+
+
+@lru_cache(maxsize=1)
+def word_memory(definition: str, model: bytes) -> WordMemory:
+    """The process's memory: tasks that follow one another in a Python worker share the words it knows."""
+    return WordMemory(TwoTokenizers(definition, model))
+
+
 class Alignment:
     """The words of some texts, with the links and groups of each distinct word."""
 
-    def __init__(self, texts: pa.Array, both: TwoTokenizers):
+    def __init__(self, texts: pa.Array, memory: WordMemory):
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         split = pc.split_pattern(texts, " ")
         coded = pc.list_flatten(split).dictionary_encode()
@@ -114,33 +181,13 @@ class Alignment:
         word = np.concatenate([word[kept], len(words) + np.arange(len(whole))])
         text = np.concatenate([text[kept], whole])
         words += texts.take(pa.array(whole)).to_pylist()
+        used, word = np.unique(word, return_inverse=True)
+        found = memory.look_up([words[i] for i in used.tolist()])
+        _, self.n_a, self.n_b, self.n_groups, self.links, self.pair, self.groups = found
         order = np.argsort(text, kind="stable")
-        self.word, self.text, self.count = word[order], text[order], len(texts)
-        self._align(words, both)
-        spoilt = np.unique(self.text[~self.even[self.word]])
-        kept = ~np.isin(self.text, spoilt)
-        self.word, self.text = self.word[kept], self.text[kept]
-
-    def _align(self, words: list[str], both: TwoTokenizers) -> None:
-        n = len(words)
-        written = pa.array([b" " + w.encode() for w in words], pa.large_binary())
-        ids_a, ids_b = both.encode(words)
-        (a, even_a), (b, even_b) = _tokens(ids_a, both.a_bytes, written), _tokens(ids_b, both.b_bytes, written)
-        self.even = even_a & even_b
-        a, b = (t.filter(pa.array(self.even[t["word"].to_numpy()])) for t in (a, b))
-        ends = a.join(b, ["word", "end"], join_type="full outer", right_suffix="_b", use_threads=False).sort_by([("word", "ascending"), ("end", "ascending")]).combine_chunks()
-        in_a, in_b = (ends[c].is_valid().to_numpy() for c in ("id", "id_b"))
-        of = ends["word"].to_numpy()
-        # A stretch that ends inside a token belongs to the token that ends next.
-        first, second = (pc.fill_null_backward(ends[c]).to_numpy() for c in ("id", "id_b"))
-        self.links, self.pair = np.bincount(of, minlength=n), first << 32 | second
-        self.n_a, self.n_b, self.n_groups = (np.bincount(of[x], minlength=n) for x in (in_a, in_b, in_a & in_b))
-        sides = []
-        for ids, inside, other in ((a["id"], in_a, in_b), (b["id"], in_b, in_a)):
-            closed = np.flatnonzero(other[inside]) + 1
-            sides.append(_joined(np.diff(closed, prepend=0), ids.combine_chunks().cast(pa.large_string()), ","))
-        groups = pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string()))
-        self.groups = _joined(self.n_groups, groups, ";")
+        word, text = word[order], text[order]
+        kept = ~np.isin(text, text[~found.even[word]])
+        self.word, self.text, self.count = word[kept], text[kept], len(texts)
 
     def per_text(self, of_word: np.ndarray) -> np.ndarray:
         """Sums of a figure of words over each text's words."""
@@ -188,7 +235,7 @@ def align_tokenizers(docs: DataFrame, a: str | None = None, b: str | None = None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, most_bytes=PORTION):
-            aligned = Alignment(batch.column("text"), two_tokenizers(definition.value, model.value))
+            aligned = Alignment(batch.column("text"), word_memory(definition.value, model.value))
             pairs = aligned.links_of_texts(np.ones(len(aligned.pair), dtype=bool))
             yield from pairs.group_by("pair", use_threads=False).aggregate([("text", "count")]).rename_columns(["pair", "n"]).to_batches()
 
@@ -201,7 +248,7 @@ def align_tokenizers(docs: DataFrame, a: str | None = None, b: str | None = None
         known = common.value
         counted, best = (np.append(known[c].to_numpy(), 0).astype(np.int64) for c in ("n", "best"))
         for batch in portions(batches, most_bytes=PORTION):
-            aligned = Alignment(batch.column("text"), two_tokenizers(definition.value, model.value))
+            aligned = Alignment(batch.column("text"), word_memory(definition.value, model.value))
             at = pc.fill_null(pc.index_in(pa.array(aligned.pair), known["pair"]), len(known)).to_numpy()
             word = np.repeat(np.arange(len(aligned.links)), aligned.links)
             sums = [np.bincount(word, weights=x[at], minlength=len(aligned.links)) for x in (best, counted)]
