@@ -46,8 +46,8 @@ def default_word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def frequent_words(docs: DataFrame, number: int) -> list[str]:
-    """The most frequent words of all texts, counted in each task first."""
+def frequent_words(docs: DataFrame, least_share: float) -> list[str]:
+    """Words that make up at least this share of all words, so at most ``1 / least_share`` of them. Tasks count first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -60,7 +60,9 @@ def frequent_words(docs: DataFrame, number: int) -> list[str]:
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], names=["word", "n"])
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.where(F.length("word") <= 64).orderBy(F.desc("n"), "word").limit(number).collect()]
+    counts = Scratch(docs.sparkSession, "words").save(counts)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [r["word"] for r in counts.where((F.col("n") >= total * least_share) & (F.length("word") <= 64)).select("word").collect()]
 
 
 def build_automaton(words: list[tuple[int, ...]]) -> tuple[np.ndarray, ...]:
@@ -272,16 +274,16 @@ def encode_portion(texts: list[str], tokenizer: WordTokenizer, lexicon: Lexicon)
     return ids, offsets
 
 
-def encode_texts(docs: DataFrame, path: str | None = None, lexicon_words: int = 100_000) -> DataFrame:
+def encode_texts(docs: DataFrame, path: str | None = None, least_share: float = 1e-6) -> DataFrame:
     """Token ids of each text of ``docs`` (doc_id, text): doc_id, ids.
 
     A null text counts as empty and has no ids. Rows that repeat stay, other
-    columns are left out. ``lexicon_words`` bounds the lexicon, which passes
-    through the driver.
+    columns are left out. The lexicon, which passes through the driver, holds
+    the words that make up at least ``least_share`` of the corpus.
     """
     spark = docs.sparkSession
     shared = share_tokenizer(spark, path or default_word_tokenizer())
-    lexicon = compile_lexicon(frequent_words(docs, lexicon_words), word_tokenizer(shared.value))
+    lexicon = compile_lexicon(frequent_words(docs, least_share), word_tokenizer(shared.value))
     name = f"lexicon-{uuid.uuid4().hex}"
     Scratch(spark, "lexicon").add_file(name, lexicon.tobytes())
 
