@@ -21,19 +21,17 @@ def _month_number(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
-def monthly_units(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
+def monthly_units(products: DataFrame, headers: DataFrame, lines: DataFrame) -> tuple[DataFrame, int]:
     """Units of every product in each month as an array (product_id, units), and the number of the last month.
 
     The array runs from the first to the last month with any order and holds
     0 where nothing was sold. Its length depends on the calendar alone.
     """
-    headers = read_table(spark, base, "order_headers", ["order_id", "order_date"]).withColumn("month", _month_number(F.col("order_date")))
+    headers = headers.select("order_id", _month_number(F.col("order_date")).alias("month"))
     first, last = headers.agg(F.min("month"), F.max("month")).first()
-    lines = read_table(spark, base, "order_lines", ["order_id", "product_id", "quantity"])
     sold = lines.join(headers, "order_id").groupBy("product_id", "month").agg(F.sum("quantity").alias("units"))
     months = sold.groupBy("product_id").agg(F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("sold"))
     units = F.transform(F.sequence(F.lit(first), F.lit(last)), lambda m: F.coalesce(F.try_element_at("sold", m), F.lit(0)))
-    products = read_table(spark, base, "products", ["product_id"])
     return checkpointed(products.join(months, "product_id", "left").select("product_id", units.alias("units"))), last
 
 
@@ -69,7 +67,7 @@ def product_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     Forecasts of known months use only the months before all three, so their
     difference from ``actual`` shows what the forecasts are worth.
     """
-    series, last = monthly_units(spark, base)
+    series, last = monthly_units(*(read_table(spark, base, name) for name in ("products", "order_headers", "order_lines")))
     known = F.greatest(F.size("units") - AHEAD, F.lit(0))
     past = forecast_levels(series.select("product_id", F.slice("units", 1, known).alias("units"), F.slice("units", known + 1, AHEAD).alias("actual")))
     coming = forecast_levels(series).withColumn("actual", F.array().cast("array<bigint>"))

@@ -13,7 +13,7 @@ from tessera.session import read_table
 def test_forecast_beats_last_month(spark, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     rows = product_demand_forecast(spark, base).collect()
-    units = {r.product_id: r.units for r in monthly_units(spark, base)[0].collect()}
+    units = {r.product_id: r.units for r in monthly_units(*(read_table(spark, base, name) for name in ("products", "order_headers", "order_lines")))[0].collect()}
     assert len(rows) == 6 * read_table(spark, base, "products").count() and len({r.month for r in rows}) == 6
     known = [r for r in rows if r.actual is not None]
     assert len(known) == len(rows) / 2 and all(math.isfinite(r.forecast) for r in rows)
