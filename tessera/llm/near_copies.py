@@ -126,8 +126,9 @@ def _pairs_between_groups(members: DataFrame, least_percent: int) -> DataFrame:
 
     The shingles of each set are ranked, rare ones first. The first shingle
     that two similar sets share stands early in both, and what follows it
-    must be long enough for the rest of the overlap. Sets of one group with
-    the same shingle at the same rank are tested as one.
+    must be long enough for the rest of the overlap. That depends on sizes and
+    ranks alone, so these are tested first, then groups, then sets: texts made
+    from one template cost no more than their number while none is similar.
     """
     shingles = members.mapInArrow(_single_shingles, "set_id long, c long, n long, shingle long")
     often = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
@@ -135,10 +136,13 @@ def _pairs_between_groups(members: DataFrame, least_percent: int) -> DataFrame:
     ranked = shingles.join(often, "shingle", "left").withColumn("rank", rank)
     early = ranked.where(F.col("times").isNotNull() & (100 * (F.col("rank") - 1) <= (100 - least_percent) * F.col("n")))
     early = early.select("shingle", "c", "n", "rank", "set_id")
-    spots = early.drop("set_id").distinct()
-    one, two = spots.toDF("shingle", "ca", "na", "ra"), spots.toDF("shingle", "cb", "nb", "rb")
+    spots = early.select("shingle", "n", "rank").distinct()
     most = F.least(F.col("na") - F.col("ra"), F.col("nb") - F.col("rb")) + 1
-    near = one.join(two, "shingle").where((F.col("ca") < F.col("cb")) & ((100 + least_percent) * most >= least_percent * (F.col("na") + F.col("nb"))))
+    near = spots.toDF("shingle", "na", "ra").join(spots.toDF("shingle", "nb", "rb"), "shingle")
+    near = near.where((100 + least_percent) * most >= least_percent * (F.col("na") + F.col("nb")))
+    groups = early.drop("set_id").distinct()
+    near = near.join(groups.toDF("shingle", "ca", "na", "ra"), ["shingle", "na", "ra"])
+    near = near.join(groups.toDF("shingle", "cb", "nb", "rb"), ["shingle", "nb", "rb"]).where("ca < cb")
     pairs = near.join(early.toDF("shingle", "ca", "na", "ra", "a"), ["shingle", "ca", "na", "ra"])
     pairs = pairs.join(early.toDF("shingle", "cb", "nb", "rb", "b"), ["shingle", "cb", "nb", "rb"])
     return pairs.select("a", "b").distinct()
