@@ -3,7 +3,8 @@
 Runs of three words from the items are looked up in every document. Only rare
 ones serve as seeds: of each four runs in a row, the one that the corpus has
 least often, so every stretch of an item keeps a seed however common its
-words are. Around a seed's hit the passage is cut out and aligned with the
+words are, and those that are hardly more frequent. An edited copy may lack the
+rarest run, but then has others that are nearly as rare. Around a seed's hit the passage is cut out and aligned with the
 item word by word (Smith-Waterman): a match counts 1, a changed, missing or
 additional word -1. The best score over the item's number of words is 1 for a
 whole copy and falls with each edit.
@@ -25,6 +26,8 @@ from tessera.session import read_table
 
 RUN = 3
 SPACING = 4
+# A run is a seed if it is at most this many times as frequent as the rarest of its stretch.
+SIMILAR = 4
 # Runs that one pass over the documents looks up; more take more passes.
 RUNS_AT_ONCE = 4_000_000
 
@@ -153,8 +156,10 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, least_score: float = 0.5
         found = _count_in(docs, sorted_runs(i))
         counts = found if counts is None else counts.unionAll(found)
     ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, SPACING - 1)
-    rarest = runs.join(counts, "run").withColumn("seed", F.min(F.struct("n", "place", "run")).over(ahead))
-    seeds = scratch.save(rarest.select(F.col("seed.run").alias("run"), "item", "item_words").distinct())
+    stretches = F.struct(F.min("n").over(ahead).alias("least"), F.collect_list(F.struct("n", "run")).over(ahead).alias("runs"))
+    rare = F.filter("stretch.runs", lambda r: r["n"] <= SIMILAR * F.col("stretch.least"))
+    stretched = runs.join(counts, "run").withColumn("stretch", stretches)
+    seeds = scratch.save(stretched.select(F.explode(rare).alias("seed"), "item", "item_words").select("seed.run", "item", "item_words").distinct())
     passages = None
     for i in range(parts):
         own = part(seeds, i).groupBy("run").agg(F.max("item_words").alias("reach")).orderBy("run").toPandas()
@@ -175,7 +180,7 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, least_score: float = 0.5
 def without_benchmark_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all columns, that hold no copy of an item, whatever their ids."""
     found = benchmark_copies(docs.select(row_key(docs).alias("doc_id"), "text"), items).select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(found, row_key(docs) == F.col("copy"), "left_anti")
+    return docs.join(found, row_key(docs) == found["copy"], "left_anti")
 
 
 def document_benchmark_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ the patterns find in a bounded sample of stretches.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-STRETCH = re.compile(r"[^\s0-9@]*[0-9@]\S*(?:\x20[^\s0-9@]{0,3}[0-9@]\S*)*")
+# Begins only behind white space, so long unbroken text is read once.
+STRETCH = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*(?:\x20[^\s0-9@]{0,3}[0-9@]\S*)*")
 EDGES = "\"'.,;:!?<>[]{}"
 
 
@@ -67,6 +69,19 @@ def exact_spans(text: str) -> list[Span]:
     return found + [(*m.span(), "phone") for m in PHONE.finditer(text) if 10 <= len(digits_of(m[0])) <= 15]
 
 
+def _covered(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of what the spans cover together."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end, _ in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def _tokens(stretch: str) -> list[tuple[int, int]]:
     return [m.span() for m in re.finditer(r"[^\x20]+", stretch)]
 
@@ -211,13 +226,12 @@ def scan_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             rows = []
             for text in batch.column("text").to_pylist():
                 exact, likely = exact_spans(text or ""), []
-                covered = sorted(exact)
+                starts, ends = _covered(exact)
                 for m in STRETCH.finditer(text or ""):
-                    while covered and covered[0][1] <= m.start():
-                        covered.pop(0)
                     for a, b, kind in likely_spans(m[0], shared.value):
                         a, b = a + m.start(), b + m.start()
-                        if a < b and not any(x < b and y > a for x, y, _ in covered if x < m.end()):
+                        after = bisect_right(ends, a)
+                        if a < b and (after == len(ends) or starts[after] >= b):
                             likely.append((a, b, kind))
                 counts = [sum(s[2] == kind for s in exact) for kind in KINDS]
                 rows.append((*counts, len(likely), digest(joined(exact, KINDS)), joined(exact + likely, KINDS + LIKELY)))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -67,27 +68,18 @@ def weak_parts(text: str) -> list[Span]:
 def linked_parts(strong: list[Span], weak: list[Span], scope: int = SCOPE) -> list[Span]:
     """The weak spans with a complementary span within ``scope`` characters, and outside all strong ones."""
 
-    def ordered(spans: list[Span], kinds: tuple[str, ...]) -> list[Span]:
-        return sorted(s for s in spans if s[2] in kinds)
+    def borders(kinds: tuple[str, ...]) -> tuple[list[int], list[int]]:
+        """Sorted starts of the spans of these kinds, and the furthest end up to each."""
+        spans = sorted(s for s in strong + weak if s[2] in kinds)
+        return [s[0] for s in spans], list(accumulate((s[1] for s in spans), max))
 
-    def meets(part: Span, others: list[Span]) -> bool:
-        # Spans of one kind don't overlap each other much, so looking from the
-        # last that begins in reach back to the first finds an answer at once.
-        at = bisect_left(others, (part[1] + scope, 0, ""))
-        return at > 0 and others[at - 1][1] > part[0] - scope
+    def meets(part: Span, others: tuple[list[int], list[int]], reach: int) -> bool:
+        starts, furthest = others
+        at = bisect_left(starts, part[1] + reach)
+        return at > 0 and furthest[at - 1] > part[0] - reach
 
-    secrets = ordered(strong + weak, ("assign", "hex", "random"))
-    names = ordered(strong + weak, ("access", "login", "endpoint"))
-    taken = sorted(strong)
-
-    def free(part: Span) -> bool:
-        return not meets_directly(part, taken)
-
-    def meets_directly(part: Span, others: list[Span]) -> bool:
-        at = bisect_left(others, (part[1], 0, ""))
-        return any(end > part[0] for _, end, _ in others[max(0, at - 3) : at])
-
-    return [p for p in weak if free(p) and meets(p, names if p[2] == "random" else secrets)]
+    secrets, names, taken = borders(("assign", "hex", "random")), borders(("access", "login", "endpoint")), borders(BASE)
+    return [p for p in weak if not meets(p, taken, 0) and meets(p, names if p[2] == "random" else secrets, scope)]
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
