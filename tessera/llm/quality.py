@@ -73,32 +73,35 @@ def _scores(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     return (total + weights[REPEATS] * _repeats(data, offsets)) / np.sqrt(np.maximum(counts, 1))
 
 
-def _fit(texts: list[bytes], grades: np.ndarray, top: int, epochs: int, rate: float, decay: float) -> GradeModel:
-    """Maximum likelihood by small steps over shuffled rows, with a step size per weight."""
-    rows = []
-    for text in texts:
-        data = np.frombuffer(text, dtype=np.uint8)
-        ids, counts = np.unique(_features(data), return_counts=True)
-        values = np.append(counts, _repeats(data, np.array([0, len(data)]))) / np.sqrt(max(counts.sum(), 1))
-        rows.append((np.append(ids, REPEATS).astype(np.int32), values.astype(np.float32)))
+def _fit(data: np.ndarray, offsets: np.ndarray, grades: np.ndarray, top: int, epochs: int, rate: float, decay: float) -> GradeModel:
+    """Maximum likelihood by small steps over shuffled rows, with a step size per weight.
+
+    Features are worked out anew in each step, as they take many times the
+    memory of the texts.
+    """
+    texts = [data[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+    repeats = np.array([_repeats(text, np.array([0, len(text)]))[0] for text in texts])
+    scale = 1 / np.sqrt(np.maximum(np.diff(offsets) - RUN + 1, 1))
     weights, seen = np.zeros(REPEATS + 1), np.full(REPEATS + 1, 1e-6)
     share = np.array([(np.sum(grades > k) + 1) / (len(grades) + 2) for k in range(top)])
     thresholds = np.sort(-np.log(share / (1 - share)))
     thresholds += np.arange(top) * 1e-3
     order = np.random.default_rng(7)
     for epoch in range(epochs):
-        for part in np.array_split(order.permutation(len(rows)), max(1, len(rows) // 32)):
-            ids = np.concatenate([rows[i][0] for i in part])
-            values = np.concatenate([rows[i][1] for i in part])
-            owner = np.repeat(np.arange(len(part)), [len(rows[i][0]) for i in part])
+        for part in np.array_split(order.permutation(len(texts)), max(1, len(texts) // 32)):
+            runs = [_features(texts[i]) for i in part]
+            ids = np.concatenate([*runs, np.full(len(part), REPEATS)]).astype(np.int64)
+            owner = np.concatenate([np.repeat(np.arange(len(part)), [len(r) for r in runs]), np.arange(len(part))])
+            values = scale[part][owner]
+            values[-len(part) :] *= repeats[part]
             score = np.bincount(owner, weights[ids] * values, len(part))
             y = grades[part]
             edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
             below, upto = _sigmoid(edges[y] - score), _sigmoid(edges[y + 1] - score)
             slope = below + upto - 1
             chance = np.maximum(upto - below, 1e-9)
-            used, at = np.unique(ids, return_inverse=True)
-            step = np.bincount(at, slope[owner] * values) / len(part) - decay * weights[used]
+            used = np.flatnonzero(np.bincount(ids))
+            step = np.bincount(ids, slope[owner] * values)[used] / len(part) - decay * weights[used]
             seen[used] += step**2
             weights[used] += rate * step / np.sqrt(seen[used])
             up, down = upto * (1 - upto) / chance, below * (1 - below) / chance
@@ -108,15 +111,15 @@ def _fit(texts: list[bytes], grades: np.ndarray, top: int, epochs: int, rate: fl
 
 
 def fit_grades(
-    docs: DataFrame, ratings: DataFrame, top: int = 2, rows: int = 12_000, epochs: int = 6, rate: float = 1.0, decay: float = 1e-5
+    docs: DataFrame, ratings: DataFrame, top: int = 2, rows: int = 12_000, longest: int = 50_000, epochs: int = 6, rate: float = 1.0, decay: float = 1e-5
 ) -> GradeModel | None:
     """Fit a model on rated documents; None if no rated document is found.
 
     ``docs`` has doc_id and text, ``ratings`` has doc_id and grade (0 to
     ``top``). At most ``rows`` ratings are used, those whose id has the
     smallest hash, so the choice is the same in each run. Ratings without an
-    id or grade are left out. Fitting takes place in one task on that bounded
-    sample.
+    id or grade are left out, and so are texts of more than ``longest`` bytes.
+    Fitting takes place in one task on that bounded sample.
     """
     chosen = (
         ratings.select("doc_id", F.col("grade").cast("int").alias("grade"))
@@ -127,20 +130,17 @@ def fit_grades(
         .limit(rows)
     )
     # At most ``rows`` pairs of numbers, so the broadcast is bounded.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
+    short = docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest)
+    sample = short.join(F.broadcast(chosen), "doc_id").select("text", "grade")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, grades = [], []
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            texts += [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            grades += batch.column("grade").to_pylist()
-        if texts:
-            order = sorted(range(len(texts)), key=lambda i: (texts[i], grades[i]))
-            model = _fit([texts[i] for i in order], np.array(grades)[order], top, epochs, rate, decay)
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("grade", pa.int32())]))
+        if len(rows):
+            model = _fit(*text_bytes(rows.column("text")), rows.column("grade").to_numpy(), top, epochs, rate, decay)
             yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.thresholds.tolist()])], names=["weights", "thresholds"])
 
-    found = sample.repartition(1).mapInArrow(fit, "weights binary, thresholds array<double>").collect()
+    # Sorted, so that the model doesn't depend on how the documents are partitioned.
+    found = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "grade").mapInArrow(fit, "weights binary, thresholds array<double>").collect()
     if not found:
         return None
     return GradeModel(np.frombuffer(found[0]["weights"], dtype=np.float32), np.array(found[0]["thresholds"]))
