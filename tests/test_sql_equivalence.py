@@ -9,7 +9,7 @@ import os
 import pytest
 
 from sql_compare import assert_same_rows
-from tessera.plans import baskets, checks, hierarchy, metrics, relational, reports, reviews, store, tables
+from tessera.plans import baskets, checks, hierarchy, metrics, orders, relational, reports, reviews, store, tables
 from tessera.streaming import records
 
 CASES = {
@@ -97,6 +97,10 @@ CASES = {
     "latest_order_status": (records.latest_order_status, records.LATEST_ORDER_STATUS_SQL),
     "stream_append_keyed": (records.stream_append_keyed, records.STREAM_APPEND_KEYED_SQL),
     "stream_dedup_retries": (records.stream_dedup_retries, records.STREAM_DEDUP_RETRIES_SQL),
+    "account_retention": (orders.account_retention, orders.ACCOUNT_RETENTION_SQL),
+    "allocate_stock": (orders.allocate_stock, orders.ALLOCATE_STOCK_SQL),
+    "reconcile_order_events": (orders.reconcile_order_events, orders.RECONCILE_ORDER_EVENTS_SQL),
+    "consolidate_review_exports": (reviews.consolidate_review_exports, reviews.CONSOLIDATE_REVIEW_EXPORTS_SQL),
 }
 
 ORDERED = {
