@@ -54,7 +54,8 @@ def frequent_words(docs: DataFrame, least_share: float) -> list[str]:
         for batch in portions(batches):
             for text in batch.column("text").to_pylist():
                 seen.update(WORD.findall((text or "").lower()))
-            if len(seen) > 500_000:
+            # A task holds few words at a time; Spark adds up what it hands on.
+            if len(seen) > 100_000:
                 yield pa.RecordBatch.from_arrays([pa.array(list(seen)), pa.array(list(seen.values()), pa.int64())], names=["word", "n"])
                 seen.clear()
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], names=["word", "n"])
@@ -135,6 +136,15 @@ def build_automaton(words: list[tuple[int, ...]]) -> tuple[np.ndarray, ...]:
     return np.array([root], dtype=np.int32), base, np.array(final, dtype=np.int32), following, owner, output
 
 
+def token_names(definition: str) -> np.ndarray:
+    """What each id of a tokenizer file stands for, added tokens included."""
+    parts = json.loads(definition)
+    names = parts["model"]["vocab"] | {token["content"]: token["id"] for token in parts["added_tokens"]}
+    table = np.full(max(names.values()) + 1, "", dtype=object)
+    table[list(names.values())] = list(names)
+    return table
+
+
 class WordTokenizer:
     """What a tokenizer file says about single characters and about its tokens."""
 
@@ -146,10 +156,7 @@ class WordTokenizer:
         self.whole = Tokenizer.from_str(json.dumps(plain))
         self.for_words = Tokenizer.from_str(json.dumps(plain | {"added_tokens": []}))
         self.added = [token.content for token in self.whole.get_added_tokens_decoder().values()]
-        names = self.whole.get_vocab(with_added_tokens=True)
-        self.names = np.full(max(names.values()) + 1, "", dtype=object)
-        self.names[list(names.values())] = list(names)
-        self.closes = np.array([name.endswith(WORD_END) for name in self.names])
+        self.closes = np.array([name.endswith(WORD_END) for name in token_names(definition)])
         # The tokenizer itself tells how it writes a character and whether that joins with another one.
         self.kind, self.lower = np.zeros(LIMIT, dtype=np.uint8), np.zeros(LIMIT, dtype=np.int32)
         for c in range(LIMIT):
@@ -239,6 +246,11 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
+@lru_cache(maxsize=1)
+def shared_names(definition: str) -> np.ndarray:
+    return token_names(definition)
+
+
 @lru_cache(maxsize=1)
 def mapped_lexicon(path: str) -> Lexicon:
     return Lexicon(np.memmap(path, dtype="<i4", mode="r"))
@@ -297,16 +309,27 @@ def encode_texts(docs: DataFrame, path: str | None = None, least_share: float =
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
+def id_portions(batch: pa.RecordBatch, most: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Cut a record batch so that each part holds at most ``most`` ids, or one row."""
+    ends = batch.column("ids").offsets.to_numpy()
+    start = 0
+    while start < batch.num_rows:
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def decode_ids(encoded: DataFrame, path: str | None = None) -> DataFrame:
     """The text of each row's ``ids``: doc_id, ids, decoded. The file has no decoder, so tokens are joined by a space."""
     shared = share_tokenizer(encoded.sparkSession, path or default_word_tokenizer())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = word_tokenizer(shared.value).names
-        for batch in batches:
+        # Names are all it takes; a tokenizer would need many times their memory.
+        names = shared_names(shared.value)
+        for batch in (part for whole in batches for part in id_portions(whole)):
             lists = batch.column("ids")
-            ends = lists.offsets.to_numpy()
-            tokens = names[lists.values.to_numpy()]
+            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            tokens = names[lists.flatten().to_numpy()]
             texts = pa.array([" ".join(tokens[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, texts], names=["doc_id", "ids", "decoded"])
 

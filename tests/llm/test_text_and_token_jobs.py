@@ -76,6 +76,14 @@ def test_ids_equal_those_of_the_library_whatever_the_lexicon_holds(docs, rows, e
     assert word_lexicon.encode_texts(empty, least_share=least_share).count() == 0
 
 
+def test_ids_are_decoded_in_portions():
+    rows = [[1, 2], [], [3, 4, 5, 6], [7], []]
+    batch = pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32()))], names=["ids"])
+    parts = [part.column("ids").to_pylist() for part in word_lexicon.id_portions(batch.slice(1), most=3)]
+    assert sum(parts, []) == rows[1:]
+    assert all(len(part) == 1 or sum(map(len, part)) <= 3 for part in parts)
+
+
 def test_the_automaton_shares_endings_and_numbers_words():
     words = sorted({tuple(random.Random(i).choices(range(1, 5), k=i % 7 + 1)) for i in range(500)})
     root, base, final, following, owner, output = word_lexicon.build_automaton(words)
