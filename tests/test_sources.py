@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from tessera.sources.csv import parse_manifest, read_csv_text, read_manifest, write_csv
 from tessera.sources.typed import LOADED, REJECTED, bind_by_name, read_outcome, type_by_name, write_outcomes
+from tessera.streaming.incremental import load_new_files, loaded
 
 # Made-up company rows with awkward text for the test.
 ROWS = [
@@ -86,3 +88,26 @@ def test_crlf_parts_and_missing_final_newline(spark, scratch):
     assert read_csv_text(spark, os.path.join(folder, "lines.csv.*")).columns == ["OrderID", "ProductID", "Quantity"]
     whole = read_csv_text(spark, os.path.join(folder, "lines.csv.*"), multiline=True).collect()
     assert sorted(tuple(r) for r in whole) == sorted(tuple(r) for r in rows)
+
+
+@pytest.fixture()
+def many_folders(spark, scratch):
+    """Forty folders with a file each."""
+    spark.range(40).selectExpr("id AS batch_id", "'{}' AS value").repartition(4).write.partitionBy("batch_id").text(f"{scratch}/many")
+    return f"{scratch}/many"
+
+
+def _jobs_started(spark, name, run):
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_a_load_lists_its_folders_without_tasks(spark, scratch, many_folders):
+    # The stream's own jobs belong to another group.
+    load = lambda: load_new_files(spark, many_folders, T.StructType([T.StructField("value", T.StringType())]), f"{scratch}/to", f"{scratch}/ck", 1, fmt="text")
+    assert _jobs_started(spark, f"{scratch}-load", load) == 0
+    assert loaded(spark, f"{scratch}/to").count() == 40
