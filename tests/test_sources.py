@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from tessera.session import fresh_database
 from tessera.sources.csv import parse_manifest, read_csv_text, read_manifest, write_csv
+from tessera.sources.lake import create_database, declare_table
 from tessera.sources.typed import LOADED, REJECTED, bind_by_name, read_outcome, type_by_name, write_outcomes
 from tessera.streaming.incremental import load_new_files, loaded
 
@@ -111,3 +113,12 @@ def test_a_load_lists_its_folders_without_tasks(spark, scratch, many_folders):
     load = lambda: load_new_files(spark, many_folders, T.StructType([T.StructField("value", T.StringType())]), f"{scratch}/to", f"{scratch}/ck", 1, fmt="text")
     assert _jobs_started(spark, f"{scratch}-load", load) == 0
     assert loaded(spark, f"{scratch}/to").count() == 40
+
+
+def test_a_table_is_declared_without_tasks(spark, many_folders):
+    database = fresh_database(spark, "listing")
+    create_database(spark, database)
+    schema = T.StructType([T.StructField("value", T.StringType())])
+    declare = lambda: declare_table(spark, f"{database}.many", schema, many_folders, fmt="text", options={"recursiveFileLookup": "true"})
+    assert _jobs_started(spark, database, declare) == 0
+    assert spark.table(f"{database}.many").count() == 40
