@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.strict_json import only_json
 from tessera.operators.items import ATTRS, KEYS
+from tessera.session import LISTING_CONF, session_conf
 
 DOCUMENT = T.MapType(
     T.StringType(),
@@ -35,14 +36,12 @@ def read_put_documents(
     """
     if isinstance(paths, str):
         paths = [paths]
-    files = (
-        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.from_json(only_json("value"), DOCUMENT).alias("doc"),
-        )
-        .withColumn("batch_id", F.regexp_extract("file_path", batch_pattern, 1).try_cast("bigint"))
-    )
+    with session_conf(spark, LISTING_CONF):
+        texts = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(paths)
+    files = texts.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.from_json(only_json("value"), DOCUMENT).alias("doc"),
+    ).withColumn("batch_id", F.regexp_extract("file_path", batch_pattern, 1).try_cast("bigint"))
     failed = files.where(F.col("doc").isNull()).select("file_path", "batch_id")
     tables = files.where(F.col("doc").isNotNull()).select("batch_id", F.explode("doc").alias("table_name", "requests"))
     items = tables.select("batch_id", "table_name", F.posexplode("requests").alias("position", "request"))

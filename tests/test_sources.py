@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from tessera.session import fresh_database
 from tessera.sources.csv import parse_manifest, read_csv_text, read_manifest, write_csv
+from tessera.sources.items_json import read_put_documents
 from tessera.sources.lake import create_database, declare_table
 from tessera.sources.typed import LOADED, REJECTED, bind_by_name, read_outcome, type_by_name, write_outcomes
 from tessera.streaming.incremental import load_new_files, loaded
@@ -122,3 +123,9 @@ def test_a_table_is_declared_without_tasks(spark, many_folders):
     declare = lambda: declare_table(spark, f"{database}.many", schema, many_folders, fmt="text", options={"recursiveFileLookup": "true"})
     assert _jobs_started(spark, database, declare) == 0
     assert spark.table(f"{database}.many").count() == 40
+
+
+def test_put_documents_are_listed_without_tasks(spark, scratch, many_folders):
+    found = []
+    assert _jobs_started(spark, f"{scratch}-puts", lambda: found.extend(read_put_documents(spark, many_folders))) == 0
+    assert found[0].count() == 0
