@@ -28,9 +28,15 @@ from tessera.llm.tokens import share_tokenizer, word_encoder
 from tessera.session import read_table
 
 FIRST_RULE = 1 << 20
+# Size of the table in which pairs are looked up.
+SLOTS = 1 << 16
 BLOCK = "shard int, block int, doc_ids array<long>, sizes array<long>, rules binary, spans binary, symbols binary"
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).view(np.int64)
+
+
 def compress(ids: np.ndarray, passes: int = 5, pairs: int = 4096, least: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules, ids per rule and remaining symbols.
 
@@ -41,16 +47,24 @@ def compress(ids: np.ndarray, passes: int = 5, pairs: int = 4096, least: int = 6
     rules, spans = np.zeros((0, 2), dtype=np.uint32), np.zeros(0, dtype=np.uint32)
     for _ in range(passes):
         keys = symbols[:-1] << np.uint64(32) | symbols[1:]
-        slots = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
-        often = np.flatnonzero(np.bincount(slots, minlength=1)[slots] >= least)
-        found, counts = np.unique(keys[often], return_counts=True)
-        top = np.argsort(-counts, kind="stable")[:pairs]
-        found = np.sort(found[top[counts[top] >= least]])
+        ordered = np.sort(keys)
+        begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
+        counts = np.diff(begins, append=len(ordered))
+        often = np.flatnonzero(counts >= least)
+        top = often[np.argsort(-counts[often], kind="stable")[:pairs]]
+        found = ordered[begins[np.sort(top)]]
         if not len(found):
             break
-        rule = np.minimum(np.searchsorted(found, keys[often]), len(found) - 1)
-        hit = found[rule] == keys[often]
-        at, rule = often[hit], rule[hit]
+        # A small table tells nearly all pairs apart; where two share a slot, the pair is searched for.
+        place = np.full(SLOTS, -1, dtype=np.int32)
+        place[_slots(found)] = np.arange(len(found))
+        rule = place[_slots(keys)]
+        at = np.flatnonzero(rule >= 0)
+        rule, keys = rule[at], keys[at]
+        shared = np.flatnonzero(found[rule] != keys)
+        rule[shared] = np.minimum(np.searchsorted(found, keys[shared]), len(found) - 1)
+        hit = found[rule] == keys
+        at, rule = at[hit], rule[hit]
         # Of hits that overlap in a row, every second one is replaced.
         begins = np.concatenate([[True], at[1:] != at[:-1] + 1])
         odd = (at - at[begins][np.cumsum(begins) - 1]) % 2 == 1
@@ -79,6 +93,22 @@ def expand(rules: np.ndarray, spans: np.ndarray, symbols: np.ndarray, start: int
         return np.zeros(0, dtype=np.uint32)
     first, last = np.searchsorted(sums, start, "right") - 1, np.searchsorted(sums, end, "left")
     part = symbols[first:last]
+    if len(part) > len(rules):
+        # Each rule is expanded once and copied to its places; after the rules, plain ids stand for themselves.
+        plain = part < FIRST_RULE
+        source = np.concatenate([_expand_all(rules, np.arange(len(rules), dtype=np.uint32) + np.uint32(FIRST_RULE)), part[plain]])
+        begins = np.cumsum(np.append(0, spans), dtype=np.int64)
+        at = np.empty(len(part), dtype=np.int64)
+        at[plain] = begins[-1] + np.arange(np.count_nonzero(plain))
+        at[~plain] = begins[part[~plain] - FIRST_RULE]
+        own = sums[first : last + 1] - sums[first]
+        ids = source[np.arange(own[-1]) + np.repeat(at - own[:-1], np.diff(own))]
+    else:
+        ids = _expand_all(rules, part)
+    return ids[start - sums[first] : end - sums[first]]
+
+
+def _expand_all(rules: np.ndarray, part: np.ndarray) -> np.ndarray:
     while (composed := part >= FIRST_RULE).any():
         room = np.concatenate([[0], np.cumsum(1 + composed)])
         wider = np.empty(room[-1], dtype=np.uint32)
@@ -86,7 +116,7 @@ def expand(rules: np.ndarray, spans: np.ndarray, symbols: np.ndarray, start: int
         two = rules[part[composed] - FIRST_RULE]
         wider[room[:-1][composed]], wider[room[:-1][composed] + 1] = two[:, 0], two[:, 1]
         part = wider
-    return part[start - sums[first] : end - sums[first]]
+    return part
 
 
 def write_token_files(docs: DataFrame, path: str, end_id: int = 0, tokenizer: str | None = None) -> None:

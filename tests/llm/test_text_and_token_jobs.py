@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tessera.llm import middle_fill, token_alignment, word_lexicon
-from tessera.llm.tokens import default_tokenizer
+from tessera.llm.tokens import WordEncoder, default_tokenizer
 
 DOCS = "doc_id long, text string, marked string, ids string, row string, frames int"
 # Pieces that put both tokenizers' rules about spaces, short forms, scripts and special tokens to the test.
@@ -77,6 +77,25 @@ def test_ids_equal_those_of_the_library_whatever_the_lexicon_holds(docs, rows, e
     assert word_lexicon.encode_texts(empty, least_share=least_share).count() == 0
 
 
+@pytest.mark.parametrize("remembered", [700_000, 20])
+def test_ids_put_together_from_parts_equal_the_library(rows, remembered):
+    library, texts = Tokenizer.from_file(default_tokenizer()), [text for _, text, *_ in rows]
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), remembered)
+    for start in range(0, len(texts), 50):
+        some = texts[start : start + 50]
+        ids, offsets = encoder.encode(pa.array(some, pa.string()))
+        found = [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])]
+        assert found == [library.encode(text or "", add_special_tokens=False).ids for text in some]
+
+
+def test_a_word_is_learned_once_whatever_stands_behind_it():
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    encoder.encode(pa.array([f"so a word{sign} word" for sign in ".,!;7"]))
+    assert sum("word" in part for part in encoder.number) == 1
+
+
 def test_ids_are_decoded_in_portions():
     rows = [[1, 2], [], [3, 4, 5, 6], [7], []]
     batch = pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32()))], names=["ids"])
