@@ -88,7 +88,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows come sorted by their partial key ``half`` of the first collection.
     The table keys are made here, so one row is shuffled for ``HALVES`` tables. Only
     the first and last ``half`` of a batch can go on in another one; the first
-    members of their entries are also given, with a null partner.
+    members of their entries are also given, with their key instead of a partner.
+    Links are ``partial`` where not all members of the entry have been paired.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -107,9 +108,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         early = (inside - start[inside] < EARLY) & (node[inside - 1] != head)
         before, ends = inside[early], begins[edge[begins]]
         a = np.concatenate([head, node[before - 1], node[ends]])
-        partner = pa.array(a, mask=np.arange(len(a)) >= len(a) - len(ends))
         at = np.concatenate([inside, before, ends])
-        yield pa.RecordBatch.from_arrays([pa.array(key[at]), partner, pa.array(node[at])], names=["key", "a", "b"])
+        single = np.arange(len(at)) >= len(at) - len(ends)
+        sizes = np.diff(begins, append=len(key))
+        # Up to three members have all been paired.
+        partial = edge | np.repeat(sizes > 3, sizes)
+        columns = [pa.array(key[at], mask=~single), pa.array(a, mask=single), pa.array(node[at]), pa.array(partial[at])]
+        yield pa.RecordBatch.from_arrays(columns, names=["key", "a", "b", "partial"])
 
 
 def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,6 +153,18 @@ def _pairs_between_groups(members: DataFrame, least_percent: int) -> DataFrame:
     return pairs.select("a", "b").distinct()
 
 
+def _unsettled(met: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets of all groups that met another group in a table entry, with their group: set_id, c.
+
+    The links ``met`` (a, b) connect all members of an entry. So if it holds
+    several groups, each of them has a link to another one, and the members of
+    the entry need not be listed.
+    """
+    placed = sets.join(groups, sets.set_id == groups.node, "left").select("set_id", F.coalesce("component", "set_id").alias("c"))
+    sides = met.join(placed.toDF("a", "ca"), "a").join(placed.toDF("b", "cb"), "b").where("ca <> cb")
+    return placed.join(sides.select(F.explode(F.array("ca", "cb")).alias("c")).distinct(), "c", "left_semi")
+
+
 def _confirm(least_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,12 +212,15 @@ def _grouped(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     signed = scratch.save(given.mapInArrow(_signatures, arrays).withColumn("number", F.monotonically_increasing_id()))
     nodes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.first("left").alias("left"), F.first("right").alias("right"))
     table = nodes.select(F.explode("left").alias("half"), "set_id", "right")
-    found = scratch.save(table.repartitionByRange("half", "set_id").sortWithinPartitions("half").mapInArrow(_neighbours, "key long, a long, b long"))
-    ends = found.where("a IS NULL").select("key", "b").distinct()
-    across = ends.join(ends.groupBy("key").agg(F.min("b").alias("a")), "key").where("a <> b")
-    shared = found.where("a IS NOT NULL").unionByName(across)
-    members = scratch.save(shared.select("key", F.col("a").alias("set_id")).unionAll(shared.select("key", F.col("b").alias("set_id"))).distinct())
-    owners = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("row").alias("row")).join(members.select("set_id").distinct(), "set_id")
+    entries = table.repartitionByRange("half", "set_id").sortWithinPartitions("half")
+    # Similar texts meet in many tables, so each pair is kept once instead of once per entry.
+    found = scratch.save(entries.mapInArrow(_neighbours, "key long, a long, b long, partial boolean").distinct())
+    ends = found.where("a IS NULL").select("key", "b")
+    across = ends.join(ends.groupBy("key").agg(F.min("b").alias("a")), "key").where("a <> b").select("a", "b", F.lit(True).alias("partial"))
+    met = found.where("a IS NOT NULL").select("a", "b", "partial").unionAll(across)
+    met = scratch.save(met.groupBy("a", "b").agg(F.max("partial").alias("partial")))
+    paired = met.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    owners = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("row").alias("row")).join(paired, "set_id")
     # Rows repeated in full meet in the join's partitions, so they are dropped without another shuffle.
     same = given.select("row", "text").join(owners, "row").dropDuplicates(["row"]).select("set_id", "text")
     texts = scratch.save(same.mapInArrow(_sets_by_id, "set_id long, shingles binary"))
@@ -210,12 +230,9 @@ def _grouped(docs: DataFrame, least_percent: int = 75) -> DataFrame:
         sides = sides.join(texts.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
         return scratch.save(sides.select("a", "b", "x", "y").mapInArrow(_confirm(least_percent), "a long, b long"))
 
-    links = confirmed(shared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = confirmed(met.select("a", "b"))
     groups = connected_components(links, scratch)
-    placed = members.join(groups, members.set_id == groups.node, "left").select("key", "set_id", F.coalesce("component", "set_id").alias("c"))
-    # Entries of up to three texts have been compared in full.
-    mixed = placed.groupBy("key").agg(F.min("c").alias("c0"), F.max("c").alias("c1"), F.count(F.lit(1)).alias("n")).where("c0 <> c1 AND n > 3")
-    unsettled = scratch.save(placed.join(mixed, "key", "left_semi").select("set_id", "c").distinct().join(texts, "set_id"))
+    unsettled = scratch.save(_unsettled(met.where("partial"), texts.select("set_id"), groups).join(texts, "set_id"))
     more = confirmed(_pairs_between_groups(unsettled, least_percent))
     groups = connected_components(links.unionByName(more), scratch)
 
